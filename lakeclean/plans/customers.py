@@ -16,6 +16,7 @@ from lakeclean.operators.history import latest_per_key, validity_history
 from lakeclean.operators.ranking import top_k_with_ties, value_order_counts
 from lakeclean.plans.feeds import typed_customer_master
 from lakeclean.plans.model import REFERENCE_DATE, UNKNOWN, SalesModel
+from lakeclean.plans.sql_common import as_date, as_long, as_money, txt, with_views
 
 MONEY = "decimal(28,2)"
 
@@ -215,3 +216,110 @@ def crm_feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         (F.max("m") == 1).alias("in_master"), (F.max("d") == 1).alias("in_demographics"),
         (F.max("l") == 1).alias("in_locations"))
     return flags.where(~(F.col("in_master") & F.col("in_demographics") & F.col("in_locations")))
+
+
+# ---- reference SQL (DuckDB), used by the tests -------------------------------------------
+
+CUSTOMER_360_SQL = with_views("SELECT * FROM customer_360")
+
+CUSTOMER_LIFETIME_VALUE_SQL = with_views("""
+SELECT customer_id, count(DISTINCT order_id) AS orders, count(*) AS lines, sum(amount)::DECIMAL(28,2) AS revenue,
+       min(order_date) AS first_order, max(order_date) AS last_order,
+       (sum(amount) / count(DISTINCT order_id))::DOUBLE AS avg_order_value
+FROM lines GROUP BY customer_id""")
+
+MONTHLY_COHORT_RETENTION_SQL = with_views("""
+SELECT strftime(f.cohort_month, '%Y-%m') AS cohort,
+       ((year(m.month) - year(f.cohort_month)) * 12 + month(m.month) - month(f.cohort_month))::INTEGER AS months_since,
+       sz.cohort_size, count(*) AS active, (count(*) / sz.cohort_size)::DOUBLE AS retention
+FROM (SELECT DISTINCT customer_id, date_trunc('month', order_date)::DATE AS month FROM lines) m
+JOIN (SELECT customer_id, min(date_trunc('month', order_date)::DATE) AS cohort_month FROM lines GROUP BY 1) f
+  USING (customer_id)
+JOIN (SELECT cohort_month, count(*) AS cohort_size FROM
+        (SELECT customer_id, min(date_trunc('month', order_date)::DATE) AS cohort_month FROM lines GROUP BY 1)
+      GROUP BY 1) sz USING (cohort_month)
+GROUP BY 1, 2, 3""")
+
+MONTHLY_ACTIVE_CUSTOMERS_SQL = with_views("""
+SELECT order_month, count(*) AS active, count(CASE WHEN order_month = first_month THEN 1 END) AS new,
+       count(*) - count(CASE WHEN order_month = first_month THEN 1 END) AS returning
+FROM (SELECT DISTINCT customer_id, strftime(order_date, '%Y-%m') AS order_month FROM lines) m
+JOIN (SELECT customer_id, min(strftime(order_date, '%Y-%m')) AS first_month FROM lines GROUP BY 1) f
+USING (customer_id) GROUP BY 1""")
+
+REVENUE_BY_COUNTRY_SQL = with_views("""
+SELECT coalesce(l.country, 'UNKNOWN') AS country, coalesce(l.region, 'UNKNOWN') AS region,
+       count(DISTINCT s.customer_id) AS customers, count(DISTINCT s.order_id) AS orders,
+       sum(s.amount)::DECIMAL(28,2) AS revenue
+FROM lines s LEFT JOIN customer_location l USING (customer_id) GROUP BY 1, 2""")
+
+AGE_BAND_REVENUE_SQL = with_views("""
+SELECT CASE WHEN c.age_years IS NULL THEN 'unknown' WHEN c.age_years < 25 THEN 'under 25'
+            WHEN c.age_years < 35 THEN '25-34' WHEN c.age_years < 45 THEN '35-44' WHEN c.age_years < 55 THEN '45-54'
+            WHEN c.age_years < 65 THEN '55-64' ELSE '65 and over' END AS age_band,
+       coalesce(c.gender, 'Unknown') AS gender, count(DISTINCT s.customer_id) AS customers,
+       sum(s.amount)::DECIMAL(28,2) AS revenue
+FROM lines s LEFT JOIN customer_360 c USING (customer_id) GROUP BY 1, 2""")
+
+SEGMENT_REVENUE_SHARE_SQL = with_views("""
+SELECT year, segment, revenue, (revenue / sum(revenue) OVER (PARTITION BY year))::DOUBLE AS share FROM (
+  SELECT year(s.order_date)::INTEGER AS year, coalesce(c.segment, 'UNKNOWN') AS segment,
+         sum(s.amount)::DECIMAL(28,2) AS revenue
+  FROM lines s LEFT JOIN customers c USING (customer_id) GROUP BY 1, 2)""")
+
+CUSTOMER_RFM_SCORES_SQL = with_views("""
+SELECT customer_id, recency_days, orders, revenue, r_score, f_score, m_score,
+       r_score::VARCHAR || f_score::VARCHAR || m_score::VARCHAR AS rfm FROM (
+  SELECT *, least(5, 1 + floor(5 * (rank() OVER (ORDER BY recency_days DESC) - 1) / n))::INTEGER AS r_score,
+            least(5, 1 + floor(5 * (rank() OVER (ORDER BY orders) - 1) / n))::INTEGER AS f_score,
+            least(5, 1 + floor(5 * (rank() OVER (ORDER BY revenue) - 1) / n))::INTEGER AS m_score
+  FROM (SELECT customer_id, (DATE '2025-01-01' - max(order_date))::INTEGER AS recency_days,
+               count(DISTINCT order_id) AS orders, sum(amount)::DECIMAL(28,2) AS revenue,
+               count(*) OVER () AS n
+        FROM lines GROUP BY customer_id))""")
+
+_SNAPSHOTS = f"""
+snap AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id, updated_date ORDER BY account_balance DESC NULLS LAST,
+                                 customer_name NULLS LAST, segment NULLS LAST) AS rn
+    FROM (SELECT {as_long('customer_id')} AS customer_id, {txt('customer_name')} AS customer_name,
+                 upper({txt('segment')}) AS segment, {as_money('account_balance')} AS account_balance,
+                 {as_date('updated_date')} AS updated_date FROM crm_customer_master)
+    WHERE customer_id IS NOT NULL AND updated_date IS NOT NULL) WHERE rn = 1),
+hist AS (
+  SELECT customer_id, customer_name, segment, account_balance, updated_date AS valid_from,
+         (lead(updated_date) OVER w - INTERVAL 1 DAY)::DATE AS valid_to, lead(updated_date) OVER w IS NULL AS is_current,
+         lag(account_balance) OVER w AS prev_balance, lag(segment) OVER w AS prev_segment,
+         lag(updated_date) OVER w AS prev_from
+  FROM snap WINDOW w AS (PARTITION BY customer_id ORDER BY updated_date))"""
+
+CUSTOMER_HISTORY_SCD2_SQL = f"""WITH {_SNAPSHOTS}
+SELECT customer_id, customer_name, segment, account_balance, valid_from, valid_to, is_current FROM hist"""
+
+CUSTOMER_BALANCE_CHANGES_SQL = f"""WITH {_SNAPSHOTS}
+SELECT customer_id, valid_from, prev_balance, account_balance, (account_balance - prev_balance)::DECIMAL(19,2) AS change,
+       upper(segment) <> upper(prev_segment) AS segment_changed
+FROM hist WHERE prev_from IS NOT NULL"""
+
+TOP_CUSTOMERS_PER_COUNTRY_SQL = with_views("""
+SELECT country, customer_id, revenue, rank::INTEGER AS rank FROM (
+  SELECT *, rank() OVER (PARTITION BY country ORDER BY revenue DESC) AS rank FROM (
+    SELECT coalesce(l.country, 'UNKNOWN') AS country, s.customer_id, sum(s.amount)::DECIMAL(28,2) AS revenue
+    FROM lines s LEFT JOIN customer_location l USING (customer_id) GROUP BY 1, 2)) WHERE rank <= 5""")
+
+CUSTOMERS_WITHOUT_ORDERS_SQL = with_views("""
+SELECT customer_id, customer_name, segment, updated_date FROM customers c
+WHERE NOT EXISTS (SELECT 1 FROM lines l WHERE l.customer_id = c.customer_id)""")
+
+REORDER_INTERVAL_SQL = with_views("""
+SELECT customer_id, count(*) AS gaps, avg(gap)::DOUBLE AS mean_gap, max(gap)::INTEGER AS max_gap FROM (
+  SELECT customer_id, order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap
+  FROM (SELECT DISTINCT customer_id, order_date FROM lines)) WHERE gap IS NOT NULL GROUP BY 1""")
+
+CRM_FEED_RECONCILIATION_SQL = with_views("""
+SELECT customer_id, bool_or(src = 'm') AS in_master, bool_or(src = 'd') AS in_demographics,
+       bool_or(src = 'l') AS in_locations FROM (
+  SELECT customer_id, 'm' AS src FROM customers UNION ALL SELECT customer_id, 'd' FROM demographics
+  UNION ALL SELECT customer_id, 'l' FROM locations) WHERE customer_id IS NOT NULL
+GROUP BY 1 HAVING NOT (bool_or(src = 'm') AND bool_or(src = 'd') AND bool_or(src = 'l'))""")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeclean.functions import WHITESPACE, clean_text, parse_date, utc_date, utc_midnight_seconds, year_month
 from lakeclean.plans.model import SalesModel
+from lakeclean.plans.sql_common import WS, txt, with_views
 from lakeclean.plans.sales import RAW_COLUMNS
 from lakeclean.sources.tables import FEED_TABLES
 
@@ -199,3 +200,103 @@ def landing_decisions(files: DataFrame, systems=("erp", "crm")) -> DataFrame:
 def landing_file_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every landing file with the ingestion decision and its bronze path."""
     return landing_decisions(SalesModel(spark, root).landing_files)
+
+
+# ---- reference SQL (DuckDB), used by the tests -------------------------------------------
+
+REJECT_REASON_COUNTS_SQL = with_views("""
+SELECT strftime(order_date, '%Y-%m') AS order_month, rule, count(*) AS failures
+FROM (SELECT order_date, unnest(reject_reasons) AS rule FROM sales_tagged WHERE len(reject_reasons) > 0) GROUP BY 1, 2""")
+
+FILE_REJECT_RATES_SQL = with_views("""
+SELECT source_file, min(landed_at) AS landed_at, count(*) AS lines,
+       count(CASE WHEN len(reject_reasons) > 0 THEN 1 END) AS rejected,
+       (count(CASE WHEN len(reject_reasons) > 0 THEN 1 END) / count(*))::DOUBLE AS reject_rate,
+       count(CASE WHEN len(reject_reasons) > 0 THEN 1 END) / count(*) > 0.05 AS flagged
+FROM sales_tagged GROUP BY 1""")
+
+SHOP_DAILY_VOLUME_SQL = with_views("""
+SELECT CASE WHEN len(string_split(string_split(source_file, '/')[-1], '_')) >= 3
+            THEN string_split(string_split(source_file, '/')[-1], '_')[-2] END AS shop,
+       (landed_at AT TIME ZONE 'UTC')::DATE AS landing_day, count(*) AS lines,
+       count(CASE WHEN len(reject_reasons) = 0 THEN 1 END) AS valid_lines,
+       sum(CASE WHEN len(reject_reasons) = 0 THEN amount END)::DECIMAL(28,2) AS valid_amount
+FROM sales_tagged GROUP BY 1, 2""")
+
+LATE_SALES_LINES_SQL = with_views("""
+SELECT order_id, line_number, order_date, source_file, landed_at,
+       ((landed_at AT TIME ZONE 'UTC')::DATE - order_date)::INTEGER AS delay_days
+FROM clean_sales WHERE (landed_at AT TIME ZONE 'UTC') >= (order_date + INTERVAL 8 DAY)""")
+
+SALES_UNKNOWN_PRODUCTS_SQL = with_views("""
+SELECT product_number, count(*) AS lines, sum(amount)::DECIMAL(28,2) AS amount, min(order_date) AS first_order_date,
+       max(order_date) AS last_order_date
+FROM clean_sales s WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.product_number = s.product_number)
+GROUP BY 1""")
+
+SALES_UNKNOWN_CUSTOMERS_SQL = with_views("""
+SELECT customer_id, count(*) AS lines, count(DISTINCT order_id) AS orders, sum(amount)::DECIMAL(28,2) AS amount
+FROM clean_sales s WHERE NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = s.customer_id) GROUP BY 1""")
+
+DUPLICATE_SALES_REPORT_SQL = f"""
+WITH keyed AS (
+  SELECT {txt('order_id')} AS oid, {txt('line_number')} AS ln, source_file, landed_at,
+         {{'c': customer_id, 'p': product_number, 'o': order_date, 's': ship_date, 'q': quantity, 'u': unit_price,
+          'a': amount, 'ch': channel}} AS row
+  FROM erp_sales_transactions WHERE {txt('order_id')} IS NOT NULL AND {txt('line_number')} IS NOT NULL),
+kf AS (SELECT oid, ln, source_file, min(landed_at) AS landed_at, list_sort(list_distinct(list(row))) AS rows
+       FROM keyed GROUP BY 1, 2, 3),
+kl AS (SELECT oid, ln, landed_at, list_sort(list_distinct(flatten(list(rows)))) AS lrows FROM kf GROUP BY 1, 2, 3),
+prev AS (SELECT oid, ln, landed_at, lag(lrows) OVER (PARTITION BY oid, ln ORDER BY landed_at) AS prows FROM kl),
+flags AS (SELECT kf.source_file, count(*) AS resent, count(CASE WHEN kf.rows IS DISTINCT FROM prev.prows THEN 1 END) AS changed
+          FROM kf JOIN prev USING (oid, ln, landed_at) WHERE prev.prows IS NOT NULL GROUP BY 1),
+ex AS (SELECT source_file, sum(n - 1) AS exact_repeats FROM (
+         SELECT source_file, count(*) AS n FROM erp_sales_transactions
+         GROUP BY order_id, line_number, customer_id, product_number, order_date, ship_date, quantity, unit_price,
+                  amount, channel, source_file, landed_at) GROUP BY 1)
+SELECT f.source_file, f.lines, coalesce(ex.exact_repeats, 0)::BIGINT AS exact_repeats,
+       coalesce(flags.resent, 0)::BIGINT AS resent, coalesce(flags.changed, 0)::BIGINT AS changed
+FROM (SELECT source_file, count(*) AS lines FROM erp_sales_transactions GROUP BY 1) f
+LEFT JOIN ex USING (source_file) LEFT JOIN flags USING (source_file)"""
+
+MISSING_EXTRACT_DAYS_SQL = """
+SELECT shop, min(day) AS first_day, max(day) AS last_day, count(*)::INTEGER AS days_with_files,
+       ((max(day) - min(day)) + 1 - count(*))::INTEGER AS missing_days
+FROM (SELECT DISTINCT regexp_extract(path, '^erp/sales_transactions_([^/]*)_([0-9]{8})\\.csv$', 1) AS shop,
+             try_strptime(regexp_extract(path, '^erp/sales_transactions_([^/]*)_([0-9]{8})\\.csv$', 2), '%Y%m%d')::DATE AS day
+      FROM landing_files WHERE regexp_matches(path, '^erp/sales_transactions_([^/]*)_([0-9]{8})\\.csv$'))
+WHERE day IS NOT NULL GROUP BY 1"""
+
+
+def _profile_sql(table: str, columns: list[str]) -> str:
+    parts = []
+    for c in columns:
+        v = f"CAST({c} AS VARCHAR)"
+        t = f"nullif(trim({v}, {WS}), '')"
+        parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+                     f"count(*) - count({c}) AS nulls, count(CASE WHEN {c} IS NOT NULL AND {t} IS NULL THEN 1 END) AS blanks, "
+                     f"count(DISTINCT {t}) AS distinct_values FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Column names of the six raw feeds, as stored.
+FEED_COLUMNS = {
+    "crm_customer_master": ["customer_id", "customer_name", "segment", "account_balance", "updated_date"],
+    "crm_customer_demographics": ["customer_id", "birth_date", "gender"],
+    "crm_customer_locations": ["customer_id", "country", "region"],
+    "erp_product_master": ["prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt", "prd_end_dt"],
+    "erp_product_categories": ["ID", "CAT", "SUBCAT", "MAINTENANCE"],
+    "erp_sales_transactions": ["order_id", "line_number", "customer_id", "product_number", "order_date", "ship_date",
+                               "quantity", "unit_price", "amount", "channel", "source_file", "landed_at"],
+}
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(_profile_sql(t, cols) for t, cols in FEED_COLUMNS.items())
+
+LANDING_FILE_AUDIT_SQL = """
+SELECT path, decision, CASE WHEN decision = 'ingested' THEN seg[1] || '/' || seg[1] || '_' || seg[-1] END AS bronze_path,
+       size_bytes FROM (
+  SELECT path, size_bytes, string_split(path, '/') AS seg,
+         CASE WHEN string_split(path, '/')[1] NOT IN ('erp', 'crm') THEN 'unknown_system'
+              WHEN len(string_split(path, '/')) > 2 THEN 'subfolder'
+              WHEN NOT ends_with(string_split(path, '/')[-1], '.csv') THEN 'not_csv' ELSE 'ingested' END AS decision
+  FROM landing_files)"""

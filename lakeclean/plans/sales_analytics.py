@@ -10,6 +10,7 @@ from lakeclean.functions import year_month
 from lakeclean.operators.ranking import top_k_with_ties
 from lakeclean.operators.stats import lower_median
 from lakeclean.plans.model import UNKNOWN, SalesModel
+from lakeclean.plans.sql_common import with_views
 
 MONEY = "decimal(28,2)"
 
@@ -178,3 +179,76 @@ def unit_price_mismatch(spark: SparkSession, root: str) -> DataFrame:
             .where(F.col("amount") > F.col("list_amount") + F.lit(0.01).cast("decimal(3,2)"))
             .select("order_id", "line_number", "source_file", "quantity", "unit_price", "amount", "list_amount",
                     (F.col("amount") - F.col("list_amount")).cast(MONEY).alias("excess")))
+
+
+# ---- reference SQL (DuckDB), used by the tests -------------------------------------------
+
+SALES_BY_CATEGORY_MONTH_SQL = with_views("""
+SELECT strftime(order_date, '%Y-%m') AS order_month, category, count(*) AS lines, count(DISTINCT order_id) AS orders,
+       sum(quantity)::BIGINT AS quantity, sum(amount)::DECIMAL(28,2) AS revenue
+FROM lines_cat GROUP BY 1, 2""")
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = with_views("""
+SELECT category, product_number, revenue, rank::INTEGER AS rank FROM (
+  SELECT *, rank() OVER (PARTITION BY category ORDER BY revenue DESC) AS rank FROM (
+    SELECT category, product_number, sum(amount)::DECIMAL(28,2) AS revenue FROM lines_cat GROUP BY 1, 2))
+WHERE rank <= 10""")
+
+ORDER_TOTALS_SQL = with_views("""
+SELECT order_id, min(customer_id) AS customer_id, min(order_date) AS order_date, count(*) AS lines,
+       sum(quantity)::BIGINT AS quantity, sum(amount)::DECIMAL(28,2) AS amount
+FROM lines GROUP BY order_id""")
+
+BASKET_SIZE_DISTRIBUTION_SQL = with_views("""
+SELECT lines AS basket_size, count(*) AS orders, avg(amount)::DOUBLE AS avg_amount FROM (
+  SELECT order_id, count(*) AS lines, sum(amount) AS amount FROM lines GROUP BY order_id) GROUP BY 1""")
+
+CHANNEL_MIX_BY_MONTH_SQL = with_views("""
+SELECT order_month, channel, orders, revenue,
+       CASE WHEN sum(revenue) OVER (PARTITION BY order_month) <> 0
+            THEN (revenue / sum(revenue) OVER (PARTITION BY order_month))::DOUBLE END AS share FROM (
+  SELECT strftime(order_date, '%Y-%m') AS order_month, coalesce(channel, 'unknown') AS channel,
+         count(DISTINCT order_id) AS orders, sum(amount)::DECIMAL(28,2) AS revenue FROM lines GROUP BY 1, 2)""")
+
+SALES_ROLLUP_YEAR_REGION_CATEGORY_SQL = with_views("""
+SELECT year(order_date)::INTEGER AS year, coalesce(r.region, 'UNKNOWN') AS region, category,
+       (grouping(year(order_date)) + grouping(coalesce(r.region, 'UNKNOWN')) + grouping(category))::INTEGER AS level,
+       count(*) AS lines, sum(amount)::DECIMAL(28,2) AS revenue
+FROM lines_cat l LEFT JOIN (SELECT customer_id, min(region) AS region FROM locations WHERE customer_id IS NOT NULL
+                            GROUP BY 1) r USING (customer_id)
+GROUP BY ROLLUP (year(order_date), coalesce(r.region, 'UNKNOWN'), category)""")
+
+YOY_CATEGORY_GROWTH_SQL = with_views("""
+SELECT a.category, a.year, a.revenue, b.revenue AS prev_revenue,
+       CASE WHEN b.revenue IS NOT NULL AND b.revenue <> 0 THEN ((a.revenue - b.revenue) / b.revenue)::DOUBLE END AS growth
+FROM (SELECT category, year(order_date)::INTEGER AS year, sum(amount)::DECIMAL(28,2) AS revenue FROM lines_cat GROUP BY 1, 2) a
+LEFT JOIN (SELECT category, year(order_date)::INTEGER AS year, sum(amount)::DECIMAL(28,2) AS revenue
+           FROM lines_cat GROUP BY 1, 2) b ON a.category = b.category AND b.year = a.year - 1""")
+
+SHIPPING_LEAD_TIME_SQL = with_views("""
+SELECT coalesce(channel, 'unknown') AS channel, count(*) AS lines, avg(ship_date - order_date)::DOUBLE AS mean_days,
+       quantile_disc(ship_date - order_date, 0.5)::INTEGER AS median_days, max(ship_date - order_date)::INTEGER AS max_days
+FROM lines WHERE ship_date IS NOT NULL GROUP BY 1""")
+
+DAILY_REVENUE_RUNNING_TOTAL_SQL = with_views("""
+SELECT order_date, revenue,
+       sum(revenue) OVER (PARTITION BY date_trunc('month', order_date) ORDER BY order_date)::DECIMAL(28,2) AS month_to_date,
+       sum(revenue) OVER (ORDER BY order_date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)::DECIMAL(28,2)
+         AS trailing_7d
+FROM (SELECT order_date, sum(amount)::DECIMAL(28,2) AS revenue FROM lines GROUP BY 1)""")
+
+HEAVY_HITTER_PRODUCTS_SQL = with_views("""
+SELECT product_number, count(*) AS est_lines FROM lines GROUP BY 1
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM lines)""")
+
+PRICE_OUTLIER_LINES_SQL = with_views("""
+SELECT l.order_id, l.line_number, l.product_number, l.unit_price, t.typical_price,
+       (l.unit_price / t.typical_price)::DOUBLE AS ratio
+FROM lines l JOIN (SELECT product_number, quantile_disc(unit_price, 0.5) AS typical_price FROM lines
+                   WHERE unit_price > 0 GROUP BY 1) t USING (product_number)
+WHERE l.unit_price > 0 AND (l.unit_price > 3 * t.typical_price OR l.unit_price < t.typical_price / 3)""")
+
+UNIT_PRICE_MISMATCH_SQL = with_views("""
+SELECT order_id, line_number, source_file, quantity, unit_price, amount, (quantity * unit_price)::DECIMAL(28,2) AS list_amount,
+       (amount - quantity * unit_price)::DECIMAL(28,2) AS excess
+FROM clean_sales WHERE unit_price IS NOT NULL AND amount > quantity * unit_price + 0.01""")
