@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakeclean.operators.joins import as_of_lookup, broadcast_if_small, validity_segments
 from lakeclean.plans import feeds, sales
-from lakeclean.sources.tables import COUNTRY_ALIASES, FEED_TABLES, LANDING_FILES, read_table
+from lakeclean.sources.tables import COUNTRY_ALIASES, FEED_TABLES, LANDING_FILES, ensure_parallelism, read_table
 
 UNMATCHED = "Unmatched"
 UNKNOWN = "UNKNOWN"
@@ -31,7 +31,9 @@ class SalesModel:
         self.root = root
 
     def raw(self, feed: str) -> DataFrame:
-        return read_table(self.spark, self.root, FEED_TABLES.get(feed, feed))
+        df = read_table(self.spark, self.root, FEED_TABLES.get(feed, feed))
+        # The sales feed is the one large table; the others are small reference feeds.
+        return ensure_parallelism(df) if feed == "sales_transactions" else df
 
     @cached_property
     def aliases(self) -> DataFrame:

@@ -31,7 +31,7 @@ def file_reject_rates(spark: SparkSession, root: str, threshold: float = 0.05) -
     per = tagged.groupBy("source_file").agg(
         F.min("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.size("reject_reasons") > 0, 1)).alias("rejected"))
+        F.count(F.when(~F.col("passed"), 1)).alias("rejected"))
     rate = (F.col("rejected") / F.col("lines")).cast("double")
     return per.withColumn("reject_rate", rate).withColumn("flagged", F.col("reject_rate") > F.lit(threshold))
 
@@ -46,7 +46,7 @@ def shop_of(path_col) -> F.Column:
 def shop_daily_volume(spark: SparkSession, root: str) -> DataFrame:
     """Raw lines, valid lines and valid amount per shop and landing day (UTC)."""
     tagged = SalesModel(spark, root).tagged_sales
-    valid = F.size("reject_reasons") == 0
+    valid = F.col("passed")
     return tagged.groupBy(shop_of(F.col("source_file")).alias("shop"), utc_date("landed_at").alias("landing_day")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(valid, 1)).alias("valid_lines"),

@@ -7,6 +7,7 @@ so the two outputs always account for every input row exactly once.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -61,21 +62,35 @@ RULE_NAMES = ["missing_customer", "bad_order_date", "ship_before_order", "bad_qu
 
 
 def tag_sales(raw: DataFrame, rules: Sequence[tuple[str, Column]] | None = None) -> DataFrame:
-    """Typed rows with ``reject_reasons``: the names of failed rules, in rule order."""
+    """Typed rows with ``passed`` (every rule holds) and ``reject_reasons`` (failed rule
+    names in rule order).
+
+    Both are plain expressions (array concatenation, no lambda functions), so the filters
+    that split clean from rejected rows stay inside whole-stage code generation. The
+    tagged rows are observed (row and reject counts, readable from the query's observed
+    metrics); the observation also keeps the optimizer from copying every parse
+    expression into a filter below this projection, so each row is parsed once.
+    """
     rules = list(rules) if rules is not None else default_rules()
-    failed = [F.when(F.coalesce(pred, F.lit(False)), F.lit(None).cast("string")).otherwise(F.lit(name))
-              for name, pred in rules]
-    return typed_sales(raw).withColumn("reject_reasons", F.array_compact(F.array(*failed)))
+    holds = [F.coalesce(pred, F.lit(False)) for _, pred in rules]
+    passed = holds[0]
+    for h in holds[1:]:
+        passed = passed & h
+    empty = F.array().cast("array<string>")
+    reasons = F.concat(*[F.when(h, empty).otherwise(F.array(F.lit(name))) for (name, _), h in zip(rules, holds)])
+    tagged = typed_sales(raw).withColumn("passed", passed).withColumn("reject_reasons", reasons)
+    return tagged.observe(f"sales_validation_{uuid.uuid4().hex[:12]}", F.count(F.lit(1)).alias("rows"),
+                          F.count(F.when(~F.col("passed"), 1)).alias("rejected"))
 
 
 def clean_rows(tagged: DataFrame) -> DataFrame:
     """Typed rows that pass every rule (repeats kept)."""
-    return tagged.where(F.size("reject_reasons") == 0).select(*CLEAN_COLUMNS)
+    return tagged.where(F.col("passed")).select(*CLEAN_COLUMNS)
 
 
 def reject_rows(tagged: DataFrame) -> DataFrame:
     """Rows failing at least one rule: raw text, ``landed_at`` and the failed rule names."""
-    return tagged.where(F.size("reject_reasons") > 0).select(
+    return tagged.where(~F.col("passed")).select(
         *[F.col(f"raw_{c}").alias(c) for c in RAW_COLUMNS if c != "landed_at"], "landed_at", "reject_reasons")
 
 

@@ -20,3 +20,17 @@ LANDING_FILES = "landing_files"
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def ensure_parallelism(df: DataFrame) -> DataFrame:
+    """Spread a table read in fewer splits than the cluster has cores.
+
+    Parquet splits at row groups, so a large file written as one row group is scanned (and
+    every per-row parse after it runs) in a single task. Such an input is redistributed
+    round-robin over the default parallelism; an input that already has enough splits,
+    as any large table on a cluster does, is returned unchanged and costs no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
