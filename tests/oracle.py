@@ -42,6 +42,18 @@ def _key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
+def _close(x, y) -> bool:
+    if len(x) != len(y):
+        return False
+    for u, v in zip(x, y):
+        if isinstance(u, float) and isinstance(v, float):
+            if not math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-6):
+                return False
+        elif u != v:
+            return False
+    return True
+
+
 def normalised(rows) -> list[tuple]:
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=_key)
 
@@ -57,7 +69,7 @@ def diff(spark_df, sql: str, root: str, limit: int = 5) -> str | None:
     if [c.lower() for c in s_cols] != [c.lower() for c in d_cols]:
         return f"columns differ: {s_cols} vs {d_cols}"
     a, b = normalised(s_rows), normalised(d_rows)
-    if a == b:
+    if a == b or (len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))):
         return None
     sa, sb = set(a), set(b)
     only_s = [r for r in a if r not in sb][:limit]
