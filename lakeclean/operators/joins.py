@@ -7,19 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A reference table is broadcast only when it has at most this many rows. Beyond it the join
-# is left to the planner (sort-merge, with adaptive execution splitting skewed partitions).
-BROADCAST_ROW_LIMIT = 2_000_000
+# A table is broadcast only when the optimizer's size estimate for it is at most this many
+# bytes. Beyond it the join is left to the planner (sort-merge, with adaptive execution
+# splitting skewed partitions, or a runtime broadcast if the real size turns out small).
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` in bytes (no job is run).
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when the table is
-    large; a large table is returned unhinted and joined by shuffle.
+    Estimates come from file sizes and are not reduced by filters or aggregations, so for
+    the plans used here they bound the real size from above.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Hint a broadcast only when ``df`` is estimated at no more than ``max_bytes``.
+
+    A larger (or unknown-size) table is returned unhinted and joined by shuffle.
+    """
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
 def find_orphans(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -65,7 +73,7 @@ def validity_segments(versions: DataFrame, key: str, start: str, end: str, rank_
 
 
 def as_of_lookup(facts: DataFrame, segments: DataFrame, key: str, day: str,
-                 max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                 max_broadcast_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
     """Left-join each fact to the segment of its key containing ``day`` (at most one).
 
     Segments are disjoint per key, so no fact row is duplicated and no second shuffle is
@@ -73,7 +81,7 @@ def as_of_lookup(facts: DataFrame, segments: DataFrame, key: str, day: str,
     to be small; otherwise the equi-join on ``key`` shuffles and adaptive execution splits a
     hot key's partition.
     """
-    seg = broadcast_if_small(segments.withColumnRenamed(key, "_seg_key"), max_broadcast_rows)
+    seg = broadcast_if_small(segments.withColumnRenamed(key, "_seg_key"), max_broadcast_bytes)
     cond = ((F.col(key) == F.col("_seg_key")) & (F.col(day) >= F.col("seg_start"))
             & (F.col("seg_end").isNull() | (F.col(day) <= F.col("seg_end"))))
     return facts.join(seg, cond, "left").drop("_seg_key", "seg_start", "seg_end")

@@ -55,9 +55,9 @@ def test_find_orphans_ignores_null_keys(spark):
     assert [r.id for r in find_orphans(child, parent, ["k"]).collect()] == [2]
 
 
-def test_broadcast_if_small_checks_rows(spark):
+def test_broadcast_if_small_checks_estimated_size(spark):
     small = spark.range(10)
-    assert "broadcast" in broadcast_if_small(small, 100)._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" in broadcast_if_small(small, 10_000)._jdf.queryExecution().logical().toString().lower()
     assert "broadcast" not in broadcast_if_small(small, 5)._jdf.queryExecution().logical().toString().lower()
 
 
