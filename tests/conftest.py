@@ -32,7 +32,6 @@ def spark():
     # Tests set their own checkpoint folder only when the session names none.
     if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
         folder = tempfile.mkdtemp(prefix="lakeclean-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
 
