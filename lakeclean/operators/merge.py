@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeclean.operators.history import latest_per_key
-from lakeclean.sources.files import read_parquet, write_table
+from lakeclean.sources.files import overwrite_partitions, read_parquet, write_table
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -49,3 +49,51 @@ def upsert_parquet(spark: SparkSession, batch: DataFrame, path: str, keys: Seque
         merged = merged.checkpoint()
     write_table(merged, path)
     return read_parquet(spark, path)
+
+
+def touched_partitions(stored: DataFrame, batch: DataFrame, keys: Sequence[str], partition_col: str) -> list:
+    """Partition values a merge of ``batch`` must rewrite: those the batch's rows fall in,
+    and those where any of the batch's keys is stored now (a key whose partition value
+    changed leaves its old partition).
+
+    Only the key and partition columns of the stored table are read. The result has one
+    value per partition, a short list however large the table is.
+    """
+    in_batch = batch.select(partition_col)
+    holding = stored.select(*keys, partition_col).join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    return [r[0] for r in in_batch.unionByName(holding.select(partition_col)).distinct().collect()]
+
+
+def upsert_partitioned_parquet(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
+                               order: Sequence[Column], partition_col: str,
+                               combine: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Merge ``batch`` into the Parquet table at ``path``, partitioned by ``partition_col``,
+    rewriting only the partitions the batch touches (``touched_partitions``).
+
+    Stored rows of those partitions are read by partition pruning, merged with the batch,
+    checkpointed and written back with dynamic partition overwrite; every other partition
+    is neither read nor written, so a daily batch costs a few partitions, not the table.
+    """
+    if not path_exists(spark, path):
+        merged = merge_latest(None, batch, keys, order, combine)
+        write_table(merged, path, partition_by=[partition_col])
+        return read_parquet(spark, path)
+    stored = read_parquet(spark, path)
+    touched = touched_partitions(stored, batch, keys, partition_col)
+    if not touched:
+        return stored
+    nulls = any(v is None for v in touched)
+    values = [v for v in touched if v is not None]
+    cond = F.col(partition_col).isin(values) if values else F.lit(False)
+    if nulls:
+        cond = cond | F.col(partition_col).isNull()
+    merged = merge_latest(stored.where(cond), batch, keys, order, combine).checkpoint()
+    present = {r[0] for r in merged.select(partition_col).distinct().collect()}
+    if set(touched) <= present:
+        overwrite_partitions(merged, path, [partition_col])
+    else:
+        # A touched partition lost all its rows; dynamic overwrite cannot empty a partition,
+        # so this batch replaces the whole table instead.
+        whole = stored.where(~F.coalesce(cond, F.lit(False))).unionByName(merged).checkpoint()
+        write_table(whole, path, partition_by=[partition_col])
+    return read_parquet(spark, path)

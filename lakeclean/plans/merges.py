@@ -8,8 +8,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeclean.functions import run_stamp
-from lakeclean.operators.merge import upsert_parquet
+from lakeclean.functions import run_stamp, year_month
+from lakeclean.operators.merge import upsert_parquet, upsert_partitioned_parquet
 from lakeclean.plans import feeds, sales
 from lakeclean.plans.model import SalesModel
 from lakeclean.session import work_path
@@ -27,12 +27,15 @@ def merge_sales_batch(spark: SparkSession, clean_batch: DataFrame, table_path: s
 
     The stored table keeps, per order line, the winning copy and the sorted set of distinct
     landing times seen (``landings``), so ``versions`` stays exact however batches are cut
-    and when a batch is applied again.
+    and when a batch is applied again. It is partitioned by ``order_month``; a batch rewrites
+    only the months it touches (late extracts reach back a few months, not the whole history).
     """
-    batch = clean_batch.select(*sales.CLEAN_COLUMNS, F.array("landed_at").alias("landings"))
+    batch = clean_batch.select(*sales.CLEAN_COLUMNS, F.array("landed_at").alias("landings"),
+                               year_month("order_date").alias("order_month"))
     order = sales.copy_order() + [F.col("quantity").asc_nulls_last(), F.col("amount").asc_nulls_last(),
                                   F.col("ship_date").asc_nulls_last()]
-    return upsert_parquet(spark, batch, table_path, sales.LINE_KEY, order, combine=_collect_landings)
+    return upsert_partitioned_parquet(spark, batch, table_path, sales.LINE_KEY, order, "order_month",
+                                      combine=_collect_landings)
 
 
 def current_sales_view(table: DataFrame) -> DataFrame:

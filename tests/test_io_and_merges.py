@@ -86,3 +86,34 @@ def test_connection_requires_url():
     from lakeclean.sources.jdbc import connection_from_env
     with pytest.raises(KeyError):
         connection_from_env({})
+
+
+def _parts(path):
+    return {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("m=")}
+
+
+def test_partitioned_upsert_rewrites_only_touched_partitions(spark, tmp_dir):
+    from lakeclean.operators.merge import upsert_partitioned_parquet
+
+    path = os.path.join(tmp_dir, "cur")
+    schema = "k string, v int, m string"
+    order = [F.col("v").desc()]
+
+    def merge(rows):
+        return upsert_partitioned_parquet(spark, spark.createDataFrame(rows, schema), path, ["k"], order, "m")
+
+    def rows():
+        return sorted(tuple(r) for r in read_parquet(spark, path).select("k", "v", "m").collect())
+
+    merge([("k1", 1, "A"), ("k2", 1, "B"), ("k3", 1, "C"), ("k4", 1, None)])
+    before = _parts(path)
+    merge([("k1", 2, "A"), ("k1", 0, "A")])
+    after = _parts(path)
+    assert after["m=B"] == before["m=B"] and after["m=C"] == before["m=C"] and after["m=A"] != before["m=A"]
+    assert rows() == [("k1", 2, "A"), ("k2", 1, "B"), ("k3", 1, "C"), ("k4", 1, None)]
+    # k2 moves to another month and leaves B empty; the stale copy must not survive.
+    merge([("k2", 5, "C")])
+    assert rows() == [("k1", 2, "A"), ("k2", 5, "C"), ("k3", 1, "C"), ("k4", 1, None)]
+    # A lower-ranked copy changes nothing; the NULL partition is kept throughout.
+    merge([("k3", 0, "C")])
+    assert rows() == [("k1", 2, "A"), ("k2", 5, "C"), ("k3", 1, "C"), ("k4", 1, None)]
