@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeclean.functions import clean_text, parse_date, parse_decimal, parse_int, parse_long
-from lakeclean.operators.history import latest_per_key
 
 RAW_COLUMNS = ["order_id", "line_number", "customer_id", "product_number", "order_date", "ship_date",
                "quantity", "unit_price", "amount", "channel", "source_file", "landed_at"]
@@ -107,17 +106,31 @@ def copy_order() -> list:
     return [F.col("landed_at").desc_nulls_last(), F.col("source_file").desc_nulls_last()]
 
 
+def copy_rank() -> Column:
+    """The copy precedence of ``copy_order`` plus the line-content tie-breakers, as one struct
+    whose greatest value is the winning copy: latest landing, then the greater extract file
+    name, then the smaller quantity, amount and ship date (a missing ship date ranks last).
+
+    Struct comparison ranks a NULL field lowest, which is what "NULLs last" asks of each
+    part; the ascending parts are negated so that greater means preferred throughout.
+    """
+    return F.struct(F.col("landed_at").alias("landed_at"), F.col("source_file").alias("source_file"),
+                    (-F.col("quantity")).alias("neg_quantity"), (-F.col("amount")).alias("neg_amount"),
+                    (-F.unix_date("ship_date")).alias("neg_ship_day"))
+
+
 def current_lines(clean: DataFrame) -> DataFrame:
     """One row per order line: the clean copy that landed last, plus ``versions``.
 
-    ``versions`` counts the distinct landing times among the line's clean copies. One
-    shuffle by the line key (high cardinality, so no hot partition) serves both the count
-    and the pick.
+    ``versions`` counts the distinct landing times among the line's clean copies. Both come
+    from one group-by on the line key: the winner is the greatest (rank, row) struct and
+    the landing times a set, and both are partially aggregated in every task before the
+    shuffle, so however many copies one line has, each task ships one row for it. Rows
+    equal in rank are decided by their content, so the result does not depend on row order.
     """
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*LINE_KEY)
-    counted = clean.withColumn("versions", F.size(F.collect_set("landed_at").over(w)).cast("int"))
-    return latest_per_key(counted, LINE_KEY, copy_order() + [F.col("quantity").asc_nulls_last(),
-                                                           F.col("amount").asc_nulls_last(),
-                                                           F.col("ship_date").asc_nulls_last()])
+    payload = F.struct(*[F.col(c) for c in CLEAN_COLUMNS if c not in LINE_KEY])
+    best = clean.groupBy(*LINE_KEY).agg(
+        F.max(F.struct(copy_rank().alias("rank"), payload.alias("row"))).alias("_best"),
+        F.size(F.collect_set("landed_at")).cast("int").alias("versions"))
+    return best.select(*[F.col(c) if c in LINE_KEY else F.col(f"_best.row.{c}").alias(c) for c in CLEAN_COLUMNS],
+                       "versions")
