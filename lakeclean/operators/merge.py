@@ -65,18 +65,20 @@ def touched_partitions(stored: DataFrame, batch: DataFrame, keys: Sequence[str],
 
 
 def upsert_partitioned_parquet(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
-                               order: Sequence[Column], partition_col: str,
-                               combine: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                               partition_col: str,
+                               merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame:
     """Merge ``batch`` into the Parquet table at ``path``, partitioned by ``partition_col``,
     rewriting only the partitions the batch touches (``touched_partitions``).
 
+    ``merge(stored, batch)`` returns one row per key from the stored rows (``None`` when the
+    table does not exist yet) and the batch, for example ``merge_latest`` with an ordering.
+
     Stored rows of those partitions are read by partition pruning, merged with the batch,
     checkpointed and written back with dynamic partition overwrite; every other partition
     is neither read nor written, so a daily batch costs a few partitions, not the table.
     """
     if not path_exists(spark, path):
-        merged = merge_latest(None, batch, keys, order, combine)
-        write_table(merged, path, partition_by=[partition_col])
+        write_table(merge(None, batch), path, partition_by=[partition_col])
         return read_parquet(spark, path)
     stored = read_parquet(spark, path)
     touched = touched_partitions(stored, batch, keys, partition_col)
@@ -87,7 +89,7 @@ def upsert_partitioned_parquet(spark: SparkSession, batch: DataFrame, path: str,
     cond = F.col(partition_col).isin(values) if values else F.lit(False)
     if nulls:
         cond = cond | F.col(partition_col).isNull()
-    merged = merge_latest(stored.where(cond), batch, keys, order, combine).checkpoint()
+    merged = merge(stored.where(cond), batch).checkpoint()
     present = {r[0] for r in merged.select(partition_col).distinct().collect()}
     if set(touched) <= present:
         overwrite_partitions(merged, path, [partition_col])

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeclean.functions import run_stamp, year_month
@@ -17,9 +17,23 @@ from lakeclean.session import work_path
 CURRENT_SALES_COLUMNS = sales.CLEAN_COLUMNS + ["versions"]
 
 
-def _collect_landings(df: DataFrame) -> DataFrame:
-    w = Window.partitionBy(*sales.LINE_KEY)
-    return df.withColumn("landings", F.array_sort(F.array_distinct(F.flatten(F.collect_list("landings").over(w)))))
+def merge_sales_rows(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """One row per order line from stored and incoming rows: the copy ranked highest by
+    ``sales.copy_rank`` (a stored row wins a full tie, so replaying a batch changes nothing)
+    with the sorted distinct landing times of all of the line's copies.
+
+    It is one group-by on the line key whose pick and landing sets are both partially
+    aggregated before the shuffle, so a line with very many copies costs one row per task.
+    """
+    rows = batch.withColumn("_stored", F.lit(0))
+    if stored is not None:
+        rows = stored.withColumn("_stored", F.lit(1)).unionByName(rows)
+    rest = [c for c in rows.columns if c not in sales.LINE_KEY and c not in ("landings", "_stored")]
+    best = rows.groupBy(*sales.LINE_KEY).agg(
+        F.max(F.struct(sales.copy_rank().alias("rank"), F.col("_stored"),
+                       F.struct(*rest).alias("row"))).alias("_best"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("landings")))).alias("landings"))
+    return best.select(*sales.LINE_KEY, *[F.col(f"_best.row.{c}").alias(c) for c in rest], "landings")
 
 
 def merge_sales_batch(spark: SparkSession, clean_batch: DataFrame, table_path: str) -> DataFrame:
@@ -32,10 +46,7 @@ def merge_sales_batch(spark: SparkSession, clean_batch: DataFrame, table_path: s
     """
     batch = clean_batch.select(*sales.CLEAN_COLUMNS, F.array("landed_at").alias("landings"),
                                year_month("order_date").alias("order_month"))
-    order = sales.copy_order() + [F.col("quantity").asc_nulls_last(), F.col("amount").asc_nulls_last(),
-                                  F.col("ship_date").asc_nulls_last()]
-    return upsert_partitioned_parquet(spark, batch, table_path, sales.LINE_KEY, order, "order_month",
-                                      combine=_collect_landings)
+    return upsert_partitioned_parquet(spark, batch, table_path, sales.LINE_KEY, "order_month", merge_sales_rows)
 
 
 def current_sales_view(table: DataFrame) -> DataFrame:

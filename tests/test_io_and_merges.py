@@ -93,14 +93,15 @@ def _parts(path):
 
 
 def test_partitioned_upsert_rewrites_only_touched_partitions(spark, tmp_dir):
-    from lakeclean.operators.merge import upsert_partitioned_parquet
+    from lakeclean.operators.merge import merge_latest, upsert_partitioned_parquet
 
     path = os.path.join(tmp_dir, "cur")
     schema = "k string, v int, m string"
     order = [F.col("v").desc()]
 
     def merge(rows):
-        return upsert_partitioned_parquet(spark, spark.createDataFrame(rows, schema), path, ["k"], order, "m")
+        return upsert_partitioned_parquet(spark, spark.createDataFrame(rows, schema), path, ["k"], "m",
+                                          lambda stored, batch: merge_latest(stored, batch, ["k"], order))
 
     def rows():
         return sorted(tuple(r) for r in read_parquet(spark, path).select("k", "v", "m").collect())
