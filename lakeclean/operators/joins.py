@@ -30,6 +30,16 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) ->
     return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
+def attach_categories(products: DataFrame, categories: DataFrame, key: str = "category_id") -> DataFrame:
+    """Add every category column to each product row by ``key``, keeping unmatched rows.
+
+    ``categories`` must hold one row per ``key`` (as the cleaned category feed does), so
+    the result has exactly the rows of ``products``. The category table is broadcast only
+    when its checked size allows.
+    """
+    return products.join(broadcast_if_small(categories), key, "left")
+
+
 def find_orphans(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``child`` whose non-NULL key has no match in ``parent`` (anti join).
 

@@ -59,3 +59,29 @@ def test_utc_date_ignores_session_time_zone(spark):
 def test_year_month(spark):
     df = spark.createDataFrame([(dt.date(2024, 3, 9),), (None,)], "d date")
     assert [r[0] for r in df.select(year_month("d")).collect()] == ["2024-03", None]
+
+
+def test_frame_steps_replace_columns_in_place(spark):
+    import pytest
+
+    from lakeclean.functions import cast_columns, normalize_strings, parse_dates
+
+    df = spark.createDataFrame([(" 7 ", "\t2021-7-4 ", " x ", "1.005", "2.5"),
+                                ("seven", "2021-02-30", "\r\n", None, "n/a")],
+                               "id string, d string, s string, cost string, ratio string")
+    norm = normalize_strings(df, ["s"])
+    assert norm.columns == df.columns
+    assert [r.s for r in norm.collect()] == ["x", None]
+    assert [r.id for r in norm.collect()] == [" 7 ", "seven"]
+    assert [r.d for r in parse_dates(df, ["d"]).collect()] == [dt.date(2021, 7, 4), None]
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "true")
+    try:
+        typed = cast_columns(df, {"id": "bigint", "d": "date", "cost": "decimal(18,2)", "ratio": "double"})
+        assert typed.columns == df.columns
+        assert [tuple(r) for r in typed.select("id", "d", "cost", "ratio").collect()] == [
+            (7, dt.date(2021, 7, 4), Decimal("1.01"), 2.5), (None, None, None, None)]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
+    with pytest.raises(ValueError):
+        normalize_strings(df, ["nope"])

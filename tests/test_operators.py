@@ -77,3 +77,15 @@ def test_as_of_lookup_matches_brute_force(spark):
         return max(valid)[1] if valid else None
 
     assert got == {(k, d): brute(k, d) for k, d in facts}
+
+
+def test_attach_categories_keeps_every_product_row(spark):
+    from lakeclean.operators.joins import attach_categories
+
+    products = spark.createDataFrame([(1, "AC_BR"), (2, "CO_PE"), (3, None), (4, "AC_BR")],
+                                     "product_id int, category_id string")
+    cats = spark.createDataFrame([("AC_BR", "Accessories", True), ("WS_SK", "Clothing", False)],
+                                 "category_id string, category string, needs_maintenance boolean")
+    got = sorted(tuple(r) for r in attach_categories(products, cats)
+                 .select("product_id", "category", "needs_maintenance").collect())
+    assert got == [(1, "Accessories", True), (2, None, None), (3, None, None), (4, "Accessories", True)]
