@@ -41,29 +41,36 @@ def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
     return lifetime_value(SalesModel(spark, root).lines)
 
 
+def customer_months(lines: DataFrame, month: str = "month") -> DataFrame:
+    """Distinct (customer, order month) pairs with each customer's first month as ``first``.
+
+    The first month is a window per customer over these pairs; a customer has at most one
+    row per calendar month, so even the largest account's window stays a few dozen rows,
+    and the lines are read once.
+    """
+    months = lines.select("customer_id", F.trunc("order_date", "month").alias(month)).distinct()
+    return months.withColumn("first", F.min(month).over(Window.partitionBy("customer_id")))
+
+
 def monthly_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Customers grouped by first order month and how many order in each later month."""
-    lines = SalesModel(spark, root).lines
-    months = lines.select("customer_id", F.trunc("order_date", "month").alias("month")).distinct()
-    first = months.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
-    active = (months.join(first, "customer_id")
-              .withColumn("months_since", months_between_months("month", "cohort_month"))
-              .groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("active")))
-    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    return (active.join(sizes, "cohort_month")
+    months = customer_months(SalesModel(spark, root).lines)
+    active = (months.withColumn("months_since", months_between_months("month", "first"))
+              .groupBy(F.col("first").alias("cohort_month"), "months_since")
+              .agg(F.count(F.lit(1)).alias("active")))
+    # Every customer is active in their first month, so that count is the cohort's size.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active"))).over(Window.partitionBy("cohort_month"))
+    return (active.withColumn("cohort_size", size)
             .select(year_month("cohort_month").alias("cohort"), "months_since", "cohort_size", "active",
                     (F.col("active") / F.col("cohort_size")).cast("double").alias("retention")))
 
 
 def monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
     """Per month: distinct buying customers, first-time customers and returning customers."""
-    lines = SalesModel(spark, root).lines
-    months = lines.select("customer_id", year_month("order_date").alias("order_month")).distinct()
-    first = months.groupBy("customer_id").agg(F.min("order_month").alias("first_month"))
-    return (months.join(first, "customer_id")
-            .groupBy("order_month").agg(
+    months = customer_months(SalesModel(spark, root).lines)
+    return (months.groupBy(year_month("month").alias("order_month")).agg(
                 F.count(F.lit(1)).alias("active"),
-                F.count(F.when(F.col("order_month") == F.col("first_month"), 1)).alias("new"))
+                F.count(F.when(F.col("month") == F.col("first"), 1)).alias("new"))
             .withColumn("returning", F.col("active") - F.col("new")))
 
 

@@ -11,6 +11,7 @@ from lakeclean.operators.ranking import top_k_with_ties
 from lakeclean.operators.stats import lower_median
 from lakeclean.plans.model import UNKNOWN, SalesModel
 from lakeclean.plans.sql_common import with_views
+from lakeclean.session import reuse
 
 MONEY = "decimal(28,2)"
 
@@ -98,12 +99,21 @@ def shipping_lead_time(spark: SparkSession, root: str) -> DataFrame:
     lines = (SalesModel(spark, root).lines.where(F.col("ship_date").isNotNull())
              .select(F.coalesce("channel", F.lit("unknown")).alias("channel"),
                      F.datediff("ship_date", "order_date").alias("lead")))
-    stats = lines.groupBy("channel").agg(F.count(F.lit(1)).alias("lines"),
-                                         F.avg("lead").cast("double").alias("mean_days"),
-                                         F.max("lead").cast("int").alias("max_days"))
-    med = lower_median(lines, ["channel"], "lead", "median_days")
-    return stats.join(med, "channel").select("channel", "lines", "mean_days",
-                                             F.col("median_days").cast("int"), "max_days")
+    # Everything comes from one (channel, lead days, lines) histogram, so the lines are read
+    # once; the histogram has a row per channel and distinct lead time.
+    hist = lines.groupBy("channel", "lead").agg(F.count(F.lit(1)).alias("_n"))
+    by_channel = Window.partitionBy("channel")
+    running = Window.partitionBy("channel").orderBy("lead").rowsBetween(Window.unboundedPreceding, 0)
+    cum = (hist.withColumn("_cum", F.sum("_n").over(running))
+               .withColumn("_tot", F.sum("_n").over(by_channel))
+               .withColumn("_sum", F.sum(F.col("lead") * F.col("_n")).over(by_channel))
+               .withColumn("_max", F.max("lead").over(by_channel)))
+    return (cum.where(F.col("_cum") * 2 >= F.col("_tot"))
+               .groupBy("channel").agg(
+                   F.first("_tot").cast("bigint").alias("lines"),
+                   (F.first("_sum") / F.first("_tot")).cast("double").alias("mean_days"),
+                   F.min("lead").cast("int").alias("median_days"),
+                   F.first("_max").cast("int").alias("max_days")))
 
 
 def daily_revenue_running_total(spark: SparkSession, root: str) -> DataFrame:
@@ -114,7 +124,7 @@ def daily_revenue_running_total(spark: SparkSession, root: str) -> DataFrame:
     window has to span the whole calendar.
     """
     lines = SalesModel(spark, root).lines
-    daily = lines.groupBy("order_date").agg(F.sum("amount").cast(MONEY).alias("revenue"))
+    daily = reuse(lines.groupBy("order_date").agg(F.sum("amount").cast(MONEY).alias("revenue")))
     mtd = Window.partitionBy(F.trunc("order_date", "month")).orderBy("order_date").rowsBetween(
         Window.unboundedPreceding, 0)
     spread = (daily.select(F.explode(F.sequence(F.col("order_date"), F.date_add("order_date", 6))).alias("order_date"),

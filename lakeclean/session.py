@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "lakeclean", master: str | None = None,
@@ -49,3 +49,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/lakeclean-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Compute a small intermediate once for several consumers.
+
+    Branches of one plan that read the same table are pruned to different columns, so Spark
+    cannot share their scans; an aggregate used twice would re-read and re-parse its input.
+    The intermediate is instead checkpointed (written once to the shared checkpoint folder,
+    lineage cut, safe if an executor is lost) and every consumer reads that copy. Meant for
+    aggregates whose size does not grow with the raw rows (per day, per month, per value).
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
