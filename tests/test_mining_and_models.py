@@ -109,3 +109,42 @@ def test_reject_sample_laws(spark, data_dir):
     cols = ["order_id", "line_number", "customer_id", "order_date", "ship_date", "quantity", "amount", "source_file"]
     exploded = rejects.select(F.explode("reject_reasons").alias("rule"), *cols)
     assert a.exceptAll(exploded).count() == 0
+
+
+def test_demand_forecast_matches_brute_force(spark, data_dir):
+    import pandas as pd
+
+    root = f"{data_dir}/sf0.01"
+    got = {(r.category, r.forecast_month): (r.forecast_units, r.method)
+           for r in modelling.monthly_demand_forecast(spark, root).collect()}
+    lines = (SalesModel(spark, root).lines_with_category()
+             .select("category", F.trunc("order_date", "month").alias("month"), "quantity").toPandas())
+    monthly = lines.groupby(["category", "month"])["quantity"].sum().astype(float)
+    first, last = lines["month"].min(), lines["month"].max()
+    calendar = list(pd.period_range(pd.Timestamp(first), pd.Timestamp(last), freq="M"))
+    span = len(calendar)
+    expected = {}
+    for category in sorted(lines["category"].unique()):
+        series = [float(monthly.get((category, p.to_timestamp().date()), 0.0)) for p in calendar]
+        last12, prev12, last3 = sum(series[-12:]), sum(series[-24:-12]), sum(series[-3:]) / 3
+        for step in (1, 2, 3):
+            target = calendar[-1] + step
+            same = series[span - 12 + step - 1] if span - 12 + step - 1 < span else None
+            if span >= 24 and prev12 > 0 and same is not None:
+                expected[(category, str(target))] = (round(same * last12 / prev12, 1), "seasonal_trend")
+            else:
+                expected[(category, str(target))] = (round(last3, 1), "recent_mean")
+    assert got.keys() == expected.keys()
+    for key, (units, method) in expected.items():
+        assert got[key][1] == method and abs(got[key][0] - units) <= 0.051
+
+
+def test_behaviour_clusters_cover_every_buyer_once(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    out = modelling.customer_behaviour_clusters(spark, root, k=4)
+    buyers = SalesModel(spark, root).lines.select("customer_id").distinct()
+    assert out.count() == buyers.count() == out.select("customer_id").distinct().count()
+    assert out.join(buyers, "customer_id", "left_anti").count() == 0
+    assert {r.cluster for r in out.select("cluster").distinct().collect()} <= {0, 1, 2, 3}
+    again = modelling.customer_behaviour_clusters(spark, root, k=4)
+    assert out.select("customer_id", "cluster").exceptAll(again.select("customer_id", "cluster")).count() == 0
