@@ -4,30 +4,62 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# A table is broadcast only when the optimizer's size estimate for it is at most this many
-# bytes. Beyond it the join is left to the planner (sort-merge, with adaptive execution
-# splitting skewed partitions, or a runtime broadcast if the real size turns out small).
+# A table is broadcast only when both the optimizer's estimate and the measured size of its
+# rows are at most this many bytes. Beyond it the join is left to the planner (sort-merge,
+# with adaptive execution splitting skewed partitions).
 BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of ``df`` in bytes (no job is run).
 
-    Estimates come from file sizes and are not reduced by filters or aggregations, so for
-    the plans used here they bound the real size from above.
+    Estimates come from file sizes, which for compressed Parquet can be several times
+    smaller than the rows in memory, so they only gate the measurement below.
     """
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _value_bytes(field) -> Column:
+    """Bytes a value of ``field`` takes in memory: text and binary by length, fixed-width
+    types by width, nested values by the length of their JSON text."""
+    c = F.col(f"`{field.name}`")
+    t = field.dataType
+    if isinstance(t, (T.StringType, T.BinaryType)):
+        size = F.octet_length(c)
+    elif isinstance(t, (T.ArrayType, T.MapType, T.StructType)):
+        size = F.octet_length(F.to_json(c))
+    elif isinstance(t, T.DecimalType):
+        size = F.lit(16)
+    else:
+        size = F.lit(8)
+    return F.coalesce(size, F.lit(0)).cast("bigint")
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """The in-memory size of ``df``'s rows in bytes, measured by one aggregate job: every
+    value's width or length plus a fixed per-row overhead."""
+    per_row = F.lit(16).cast("bigint")
+    for field in df.schema.fields:
+        per_row = per_row + _value_bytes(field)
+    total = df.select(F.sum(per_row).alias("b")).first()["b"]
+    return int(total or 0)
+
+
 def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
-    """Hint a broadcast only when ``df`` is estimated at no more than ``max_bytes``.
+    """Hint a broadcast only when ``df``'s rows are proven to fit in ``max_bytes``.
 
-    A larger (or unknown-size) table is returned unhinted and joined by shuffle.
+    The optimizer's estimate is checked first (no job); only a table it puts under the
+    limit is measured, so the measuring job never scans a large table. A table over the
+    limit on either check is returned unhinted and joined by shuffle (adaptive execution
+    may still broadcast it at run time under its own threshold).
     """
-    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
+    if estimated_bytes(df) > max_bytes:
+        return df
+    return F.broadcast(df) if measured_bytes(df) <= max_bytes else df
 
 
 def attach_categories(products: DataFrame, categories: DataFrame, key: str = "category_id") -> DataFrame:

@@ -61,6 +61,20 @@ def test_broadcast_if_small_checks_estimated_size(spark):
     assert "broadcast" not in broadcast_if_small(small, 5)._jdf.queryExecution().logical().toString().lower()
 
 
+def test_broadcast_needs_the_measured_size_under_the_limit(spark, tmp_dir):
+    from lakeclean.operators.joins import estimated_bytes, measured_bytes
+
+    # Few rows of long, repetitive text: the compressed file is small, the rows are not.
+    path = f"{tmp_dir}/wide"
+    spark.createDataFrame([(i, "x" * 10_000, [1, 2]) for i in range(3)] + [(3, None, None)],
+                          "id long, t string, a array<int>").write.parquet(path)
+    wide = spark.read.parquet(path)
+    assert estimated_bytes(wide) < 10_000
+    assert measured_bytes(wide) >= 30_000
+    assert "broadcast" not in broadcast_if_small(wide, 10_000)._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" in broadcast_if_small(wide, 100_000)._jdf.queryExecution().logical().toString().lower()
+
+
 def test_as_of_lookup_matches_brute_force(spark):
     D = dt.date
     versions = [("P", D(2020, 1, 1), D(2020, 12, 31), 1), ("P", D(2020, 6, 1), None, 2), ("P", D(2021, 3, 1), D(2021, 2, 1), 3),
