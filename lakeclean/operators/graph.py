@@ -1,8 +1,12 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Labels start as each vertex's own id and repeatedly take the smallest label among a
-vertex's neighbours; every round is a join plus a group-by, and each round's labels are
-checkpointed so the lineage stays short however many rounds the graph needs.
+Edges are rewired until every component is a star around its smallest vertex: a "large
+star" step links the larger neighbours of each vertex to the smallest vertex around it, a
+"small star" step does the same for the smaller neighbours. The number of steps grows with
+the logarithm of the component sizes, so long chains need no round limit. Each step is a
+partially aggregated minimum and a plain join, which adaptive execution splits when one
+vertex has very many edges; its result is written to the shared folder, so that lineage
+stays short and a lost executor costs one step at most.
 """
 
 from __future__ import annotations
@@ -10,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeclean.session import written
+
 
 def star_edges(members: DataFrame, group_cols: list[str], vertex: str = "id") -> DataFrame:
     """Connect every member of a group to the group's smallest vertex.
@@ -23,26 +29,39 @@ def star_edges(members: DataFrame, group_cols: list[str], vertex: str = "id") ->
             .select(F.col(vertex).alias("src"), F.col("_anchor").alias("dst")))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    centre = both.groupBy("src").agg(F.min("dst").alias("_low"))
+    return (both.join(centre, "src").where(F.col("dst") > F.col("src"))
+            .select(F.col("dst").alias("src"), F.least("src", "_low").alias("dst")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    centre = edges.groupBy("src").agg(F.min("dst").alias("_low"))
+    own = F.col("dst") == F.col("_low")
+    return (edges.join(centre, "src")
+            .select(F.when(own, F.col("src")).otherwise(F.col("dst")).alias("src"), F.col("_low").alias("dst"))
+            .distinct())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each vertex that has an edge with the smallest vertex id of its component.
 
-    ``edges`` has columns ``src`` and ``dst`` (same comparable type). Returns ``id`` and
-    ``component``.
+    ``edges`` has columns ``src`` and ``dst`` (same comparable type); edges with a NULL end
+    or equal ends are ignored. Returns ``id`` and ``component``.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("component")) \
-                 .withColumnRenamed("src", "id").checkpoint()
-    for _ in range(max_rounds):
-        # Each vertex takes the smallest label among itself and its neighbours.
-        pushed = (both.join(labels.withColumnRenamed("id", "dst").withColumnRenamed("component", "_nl"), "dst")
-                  .groupBy("src").agg(F.min("_nl").alias("_best")).withColumnRenamed("src", "id"))
-        updated = (labels.join(pushed, "id", "left")
-                   .select("id", F.least("component", F.coalesce("_best", F.col("component"))).alias("component"))
-                   .checkpoint())
-        changed = updated.join(labels.withColumnRenamed("component", "_old"), "id").where(
-            F.col("component") != F.col("_old")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    def fingerprint(df: DataFrame) -> tuple:
+        return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
+
+    current = written(edges.where(F.col("src") != F.col("dst"))
+                      .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+                      .distinct(), "component-edges")
+    before = fingerprint(current)
+    while True:
+        current = written(_small_star(_large_star(current)), "component-edges")
+        after = fingerprint(current)
+        if after == before:
+            break
+        before = after
+    return (current.select(F.col("src").alias("id"), F.col("dst").alias("component"))
+            .unionByName(current.select(F.col("dst").alias("id"), F.col("dst").alias("component")).distinct()))

@@ -1,4 +1,4 @@
-"""Session helpers: a UTC session for jobs and a shared work folder for written intermediates."""
+"""Written intermediates of jobs in the shared folder named by ``spark.checkpoint.dir``."""
 
 from __future__ import annotations
 
@@ -7,28 +7,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(app_name: str = "lakeclean", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs assume.
-
-    Dates are computed in UTC, adaptive execution re-plans joins and coalesces small
-    shuffle partitions at run time, and skewed join partitions are split.
-    """
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.ui.showConsoleProgress", "false")
-    )
-    if master:
-        builder = builder.master(master)
-    if shuffle_partitions:
-        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    return builder.getOrCreate()
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -62,3 +40,14 @@ def reuse(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate as Parquet under the shared folder and read it back.
+
+    Later steps then start from the written copy: lineage is cut, the rows are computed
+    once, and they survive the loss of any executor.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
