@@ -3,7 +3,9 @@
 Every text is normalised (each run of white space becomes one space) and the rows are
 range-partitioned by content at splitters that Spark samples from the data, then sorted
 within each partition, on disk where needed. Equal texts end up next to each other, and
-comparing each row's full content with its neighbour's finds the groups.
+comparing each row's full content with its neighbour's finds the groups. The sort key opens
+with the first characters and a digest of the content, so that the samples, which meet in
+Spark's driver, stay small however long the texts are.
 
 A text that makes up a large share of all rows would land in one partition. Rows therefore
 carry a slice number, a hash of their id, as second sort key: the splitters may cut a large
@@ -15,7 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeclean.session import written
+
 SLICES = 128
+PREFIX = 40
 
 
 def normalised(text: Column) -> Column:
@@ -31,13 +36,14 @@ def exact_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "do
     id. Only the two named columns are read, so other columns may have any name.
     """
     rows = documents.select(F.col(doc_id).alias("doc_id"), normalised(F.col(text)).alias("content"))
-    rows = rows.withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)).cast("short"))
-    placed = rows.repartitionByRange("content", "slice").sortWithinPartitions(
-        "content", "slice", F.col("doc_id").asc_nulls_last())
-    piece = Window.partitionBy("content", "slice")
+    rows = (rows.withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)).cast("short"))
+            .withColumn("text_sha256", F.sha2(F.col("content").cast("binary"), 256)))
+    rows = rows.withColumn("opening", F.substring("content", 1, PREFIX))
+    placed = rows.repartitionByRange("opening", "text_sha256", "slice").sortWithinPartitions(
+        "opening", "text_sha256", "slice", "content", F.col("doc_id").asc_nulls_last())
+    piece = Window.partitionBy("opening", "text_sha256", "slice", "content")
     rank = F.row_number().over(piece.orderBy(F.col("doc_id").asc_nulls_last()))
-    members = (placed.withColumn("text_sha256", F.sha2(F.col("content").cast("binary"), 256))
-               .select("doc_id", "text_sha256", "slice", rank.alias("place")))
+    members = written(placed.select("doc_id", "text_sha256", "slice", rank.alias("place")), "content-order")
     # At most one row per text and slice from here on, so a window over a text stays small.
     whole = Window.partitionBy("text_sha256")
     pieces = (members.groupBy("text_sha256", "slice").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
