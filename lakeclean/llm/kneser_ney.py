@@ -247,7 +247,8 @@ class Scorer:
         context, keys = _pairs(ids, first, m.types)
         before = np.append(0, count[:-1])
         before[first[:-1]] = m.texts
-        share = np.where(before > 0, self._look_up(self.contexts, "taken", context) / np.maximum(before, 1), 1.0)
+        taken = self._look_up(self.contexts, "taken", np.where(before > 0, context, -1))
+        share = np.where(before > 0, taken / np.maximum(before, 1), 1.0)
         both = np.flatnonzero((context >= 0) & (ids >= 0))
         both = both[np.argsort(keys[both])]
         place = np.full(len(ids), -1, np.int64)
