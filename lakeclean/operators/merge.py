@@ -91,11 +91,12 @@ def upsert_partitioned_parquet(spark: SparkSession, batch: DataFrame, path: str,
         cond = cond | F.col(partition_col).isNull()
     merged = merge(stored.where(cond), batch).checkpoint()
     present = {r[0] for r in merged.select(partition_col).distinct().collect()}
-    if set(touched) <= present:
+    if present:
         overwrite_partitions(merged, path, [partition_col])
-    else:
-        # A touched partition lost all its rows; dynamic overwrite cannot empty a partition,
-        # so this batch replaces the whole table instead.
-        whole = stored.where(~F.coalesce(cond, F.lit(False))).unionByName(merged).checkpoint()
-        write_table(whole, path, partition_by=[partition_col])
+    names = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    for value in set(touched) - present:
+        # Dynamic overwrite cannot empty a partition, so one that lost all its rows is
+        # replaced by an empty file. No other partition is touched.
+        folder = names.getPartitionPathString(partition_col, None if value is None else str(value))
+        write_table(merged.limit(0).drop(partition_col), f"{path.rstrip('/')}/{folder}")
     return read_parquet(spark, path)

@@ -105,12 +105,12 @@ def age_band_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Revenue and customers per age band and gender at the reference date."""
     model = SalesModel(spark, root)
     c360 = model.customer_360.select("customer_id", "age_years", "gender")
-    lines = (model.lines.join(c360, "customer_id", "left")
-             .withColumn("gender", F.coalesce("gender", F.lit("Unknown")))
-             .withColumn("age_band", age_band(F.col("age_years"))))
-    return lines.groupBy("age_band", "gender").agg(
-        F.count_distinct("customer_id").alias("customers"),
-        F.sum("amount").cast(MONEY).alias("revenue"))
+    # One row per customer meets the master record, however many lines the customer has.
+    bought = (model.lines.groupBy("customer_id").agg(F.sum("amount").alias("amount")).join(c360, "customer_id", "left")
+              .withColumn("gender", F.coalesce("gender", F.lit("Unknown")))
+              .withColumn("age_band", age_band(F.col("age_years"))))
+    return bought.groupBy("age_band", "gender").agg(
+        F.count("customer_id").alias("customers"), F.sum("amount").cast(MONEY).alias("revenue"))
 
 
 def segment_revenue_share(spark: SparkSession, root: str) -> DataFrame:
@@ -122,7 +122,7 @@ def segment_revenue_share(spark: SparkSession, root: str) -> DataFrame:
            .groupBy(F.year("order_date").alias("year"), "segment")
            .agg(F.sum("amount").cast(MONEY).alias("revenue")))
     total = F.sum("revenue").over(Window.partitionBy("year"))
-    return per.withColumn("share", (F.col("revenue") / total).cast("double"))
+    return per.withColumn("share", F.col("revenue").cast("double") / total.cast("double"))
 
 
 def _score(counts: DataFrame, value: str, worse_is: str, out: str) -> DataFrame:
@@ -184,12 +184,41 @@ def customer_balance_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def top_customers_per_country(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The ``k`` customers with the highest revenue per country, ties kept."""
-    lines = _lines_with_location(SalesModel(spark, root))
-    per = lines.groupBy("country", "customer_id").agg(F.sum("amount").cast(MONEY).alias("revenue"))
+    model = SalesModel(spark, root)
+    bought = model.lines.groupBy("customer_id").agg(F.sum("amount").cast(MONEY).alias("revenue"))
+    per = (bought.join(model.customer_location.select("customer_id", "country"), "customer_id", "left")
+           .withColumn("country", F.coalesce("country", F.lit(UNKNOWN))))
     return top_k_with_ties(per, ["country"], [F.col("revenue").desc()], k).select(
         "country", "customer_id", "revenue", F.col("rank").cast("int"))
 
 
+# Lowest number of yearly orders of each loyalty band.
+ORDER_BANDS = (1, 2, 5, 10)
+
+
+def order_band(orders: F.Column, lowest: tuple[int, ...] = ORDER_BANDS) -> F.Column:
+    """Band of a number of orders, such as ``1``, ``2-4`` or ``10+``."""
+    label = F.lit(f"{lowest[-1]}+")
+    for low, above in reversed(list(zip(lowest, lowest[1:]))):
+        label = F.when(orders < above, F.lit(str(low) if above == low + 1 else f"{low}-{above - 1}")).otherwise(label)
+    return label
+
+
+def customer_order_frequency_bands(spark: SparkSession, root: str, lowest: tuple[int, ...] = ORDER_BANDS) -> DataFrame:
+    """Customers per year, segment and band of yearly orders, to size loyalty tiers.
+
+    Lines shrink to one row per customer, year and order, and then to one per customer and
+    year, before the segment is joined.
+    """
+    model = SalesModel(spark, root)
+    per_year = (model.lines.select("customer_id", F.year("order_date").alias("year"), "order_id").distinct()
+                .groupBy("customer_id", "year").agg(F.count("order_id").alias("orders")))
+    return (per_year.where(F.col("orders") >= lowest[0])
+            .join(model.customers.select("customer_id", "segment"), "customer_id", "left")
+            .groupBy("year", F.coalesce("segment", F.lit(UNKNOWN)).alias("segment"), order_band(F.col("orders"), lowest).alias("band"))
+            .agg(F.count(F.lit(1)).alias("customers")))
+
+
 def customers_without_orders(spark: SparkSession, root: str) -> DataFrame:
     """Master customers whose id appears in no current sales line."""
     model = SalesModel(spark, root)

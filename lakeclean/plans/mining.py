@@ -38,7 +38,9 @@ def frequent_itemsets(spark: SparkSession, root: str, min_share: float = 0.001,
     orders = baskets(SalesModel(spark, root).lines).checkpoint()
     n = orders.count()
     threshold = max(min_orders, math.ceil(min_share * n))
-    model = _fp_model(orders, threshold, max(n, 1))
+    if n < threshold:
+        return spark.createDataFrame([], "items array<string>, size int, orders bigint")
+    model = _fp_model(orders, threshold, n)
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.size("items").cast("int").alias("size"),
                                      F.col("freq").cast("bigint").alias("orders"))
 
@@ -48,7 +50,9 @@ def frequent_product_pairs(spark: SparkSession, root: str, min_orders: int = 20)
     confidence and lift (from FP-growth's one-to-one association rules)."""
     orders = baskets(SalesModel(spark, root).lines).checkpoint()
     n = orders.count()
-    model = _fp_model(orders, min_orders, max(n, 1))
+    if n < min_orders:
+        return spark.createDataFrame([], "product_a string, product_b string, pair_orders bigint, support double, confidence double, lift double")
+    model = _fp_model(orders, min_orders, n)
     rules = model.associationRules.where((F.size("antecedent") == 1) & (F.size("consequent") == 1))
     items = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), "freq")
     pairs = model.freqItemsets.where(F.size("items") == 2).select(F.array_sort("items").alias("pair"), "freq")

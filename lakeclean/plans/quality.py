@@ -6,10 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeclean.functions import WHITESPACE, clean_text, parse_date, utc_date, utc_midnight_seconds, year_month
+from lakeclean.functions import clean_text, parse_date, utc_date, utc_midnight_seconds, year_month
 from lakeclean.plans.model import SalesModel
 from lakeclean.plans.sql_common import WS, txt, with_views
 from lakeclean.plans.sales import RAW_COLUMNS
+from lakeclean.session import work_path
+from lakeclean.sources.files import write_table
 from lakeclean.sources.tables import FEED_TABLES
 
 MONEY = "decimal(28,2)"
@@ -61,23 +63,33 @@ def late_lines(clean: DataFrame, grace_days: int = 7) -> DataFrame:
         F.datediff(utc_date("landed_at"), "order_date").cast("int").alias("delay_days"))
 
 
-def late_sales_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Clean sales lines that landed more than seven days after their order date."""
-    return late_lines(SalesModel(spark, root).clean_sales)
+def late_sales_lines(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Clean sales lines that landed more than seven days after their order date.
+
+    They are written to the folder ``quarantine`` (by default a new one under the shared
+    checkpoint folder) and read back from there.
+    """
+    late = late_lines(SalesModel(spark, root).clean_sales)
+    path = quarantine or work_path(spark, "late-sales-lines")
+    write_table(late, path)
+    return spark.read.schema(late.schema).parquet(path)
 
 
 def sample_rejects_per_rule(spark: SparkSession, root: str, seed: int = 42, per_rule: int = 100) -> DataFrame:
     """A uniform sample without replacement of up to ``per_rule`` rejected lines per rule.
 
-    Each (rule, row) gets a pseudo-random key from a seeded hash of its content and position
-    in its file, so the sample depends on the seed only, not on partitioning. Taking the
+    Each (rule, row) gets a pseudo-random key from a seeded hash of its content and, for rows
+    that repeat, of its number among the repeats, so every row is drawn on its own and the
+    sample depends on the seed only, not on partitioning. Taking the
     smallest keys per rule is a ``row_number() <= n`` filter, planned as a per-partition
     limit before the shuffle.
     """
     rej = SalesModel(spark, root).rejects
     cols = ["order_id", "line_number", "customer_id", "order_date", "ship_date", "quantity", "amount", "source_file"]
-    exploded = rej.select(F.explode("reject_reasons").alias("rule"), *RAW_COLUMNS)
-    key = F.xxhash64(F.lit(seed), "rule", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in RAW_COLUMNS])
+    repeat = F.row_number().over(Window.partitionBy(*RAW_COLUMNS).orderBy(F.lit(0)))
+    exploded = (rej.select("reject_reasons", *RAW_COLUMNS).withColumn("_repeat", repeat)
+                .select(F.explode("reject_reasons").alias("rule"), "_repeat", *RAW_COLUMNS))
+    key = F.xxhash64(F.lit(seed), "rule", "_repeat", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in RAW_COLUMNS])
     w = Window.partitionBy("rule").orderBy("_key")
     return (exploded.withColumn("_key", key).withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") <= per_rule).select("rule", *cols))
@@ -87,19 +99,21 @@ def sales_unknown_products(spark: SparkSession, root: str) -> DataFrame:
     """Product numbers in valid lines that match no product version."""
     model = SalesModel(spark, root)
     known = model.products.select("product_number").where(F.col("product_number").isNotNull()).distinct()
-    return (model.clean_sales.join(known, "product_number", "left_anti")
-            .groupBy("product_number").agg(
-                F.count(F.lit(1)).alias("lines"), F.sum("amount").cast(MONEY).alias("amount"),
-                F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date")))
+    # Summed first: a product sold very often then meets the product list as one row.
+    sold = model.clean_sales.groupBy("product_number").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("amount").cast(MONEY).alias("amount"),
+        F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"))
+    return sold.join(known, "product_number", "left_anti")
 
 
 def sales_unknown_customers(spark: SparkSession, root: str) -> DataFrame:
     """Customer ids in valid lines with no row in the cleaned customer master."""
     model = SalesModel(spark, root)
-    return (model.clean_sales.join(model.customers.select("customer_id"), "customer_id", "left_anti")
-            .groupBy("customer_id").agg(
-                F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders"),
-                F.sum("amount").cast(MONEY).alias("amount")))
+    # Summed by order and then by customer before the join, so a very large account is one row.
+    orders = model.clean_sales.groupBy("customer_id", "order_id").agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("amount"))
+    bought = orders.groupBy("customer_id").agg(
+        F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("orders"), F.sum("amount").cast(MONEY).alias("amount"))
+    return bought.join(model.customers.select("customer_id"), "customer_id", "left_anti")
 
 
 CHANGE_COLUMNS = ["customer_id", "product_number", "order_date", "ship_date", "quantity", "unit_price", "amount",
@@ -140,7 +154,7 @@ def duplicate_sales_report(spark: SparkSession, root: str) -> DataFrame:
 def missing_extract_days(spark: SparkSession, root: str) -> DataFrame:
     """Per shop: first and last extract day, days with files and days without one."""
     files = SalesModel(spark, root).landing_files
-    m = files.select(F.regexp_extract("path", SALES_EXTRACT_PATTERN, 1).alias("shop"),
+    m = files.select(shop_of(F.col("path")).alias("shop"),
                      F.try_to_date(F.nullif(F.regexp_extract("path", SALES_EXTRACT_PATTERN, 2), F.lit("")),
                                    "yyyyMMdd").alias("day"),
                      F.col("path").rlike(SALES_EXTRACT_PATTERN).alias("_ok"))
@@ -160,7 +174,7 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     cols = df.columns
     as_text = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in cols]
     long = df.select(F.explode(F.array(*as_text)).alias("p")).select("p.column_name", "p.v")
-    trimmed = F.nullif(F.btrim(F.col("v"), F.lit(WHITESPACE)), F.lit(""))
+    trimmed = F.nullif(F.btrim(F.col("v"), F.lit(" \t\r\n")), F.lit(""))
     long = long.withColumn("t", trimmed)
     counts = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("rows"),

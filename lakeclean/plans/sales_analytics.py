@@ -61,7 +61,7 @@ def channel_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
     per = lines.groupBy(year_month("order_date").alias("order_month"), "channel").agg(
         F.count_distinct("order_id").alias("orders"), F.sum("amount").cast(MONEY).alias("revenue"))
     total = F.sum("revenue").over(Window.partitionBy("order_month"))
-    return per.withColumn("share", F.when(total != 0, (F.col("revenue") / total).cast("double")))
+    return per.withColumn("share", F.when(total != 0, F.col("revenue").cast("double") / total.cast("double")))
 
 
 def sales_rollup_year_region_category(spark: SparkSession, root: str) -> DataFrame:
@@ -89,7 +89,7 @@ def yoy_category_growth(spark: SparkSession, root: str) -> DataFrame:
         F.sum("amount").cast(MONEY).alias("revenue"))
     prev = per.select("category", (F.col("year") + 1).alias("year"), F.col("revenue").alias("prev_revenue"))
     growth = F.when(F.col("prev_revenue").isNotNull() & (F.col("prev_revenue") != 0),
-                    ((F.col("revenue") - F.col("prev_revenue")) / F.col("prev_revenue")).cast("double"))
+                    (F.col("revenue") - F.col("prev_revenue")).cast("double") / F.col("prev_revenue").cast("double"))
     return (per.join(prev, ["category", "year"], "left")
             .select("category", F.col("year").cast("int"), "revenue", "prev_revenue", growth.alias("growth")))
 
@@ -168,14 +168,14 @@ def heavy_hitter_products(spark: SparkSession, root: str, share: float = 0.01) -
     return per.where(F.col("est_lines") >= total * F.lit(share))
 
 
-def price_outlier_lines(spark: SparkSession, root: str, factor: float = 3.0) -> DataFrame:
+def price_outlier_lines(spark: SparkSession, root: str, factor: int = 3) -> DataFrame:
     """Lines whose unit price is over ``factor`` times, or under 1/``factor`` of, the
     product's lower-median price."""
     lines = SalesModel(spark, root).lines.where(F.col("unit_price") > 0)
     typical = lower_median(lines, ["product_number"], "unit_price", "typical_price")
     joined = lines.join(typical, "product_number")
     return joined.where((F.col("unit_price") > F.col("typical_price") * F.lit(factor))
-                        | (F.col("unit_price") < F.col("typical_price") / F.lit(factor))).select(
+                        | (F.col("unit_price") * F.lit(factor) < F.col("typical_price"))).select(
         "order_id", "line_number", "product_number", "unit_price",
         F.col("typical_price").cast("decimal(18,2)"),
         (F.col("unit_price") / F.col("typical_price")).cast("double").alias("ratio"))

@@ -27,7 +27,7 @@ def read_csv(spark: SparkSession, path: str, header: bool = True, infer_schema:
     values (such files are read whole by one task each).
     """
     reader = (spark.read.option("header", header).option("inferSchema", infer_schema).option("sep", sep)
-              .option("mode", mode).option("multiLine", multi_line).option("nullValue", NULL_MARKER)
+              .option("mode", mode).option("multiLine", multi_line).option("escape", '"').option("enforceSchema", False).option("nullValue", NULL_MARKER)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         reader = reader.schema(schema)
@@ -36,7 +36,7 @@ def read_csv(spark: SparkSession, path: str, header: bool = True, infer_schema:
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write CSV with a header, keeping surrounding whitespace (Spark trims it by default)."""
-    (df.write.mode(mode).option("header", True)
+    (df.write.mode(mode).option("header", True).option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
 
@@ -48,7 +48,8 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet",
                 partition_by: Sequence[str] | None = None) -> None:
     """Write a silver table; by default the old contents are replaced."""
-    writer = df.write.mode(mode).format(fmt)
+    # Static: a rerun with fewer partitions leaves no old one behind, whatever the session's default.
+    writer = df.write.mode(mode).format(fmt).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

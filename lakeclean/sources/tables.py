@@ -27,10 +27,10 @@ def ensure_parallelism(df: DataFrame) -> DataFrame:
 
     Parquet splits at row groups, so a large file written as one row group is scanned (and
     every per-row parse after it runs) in a single task. Such an input is redistributed
-    round-robin over the default parallelism; an input that already has enough splits,
-    as any large table on a cluster does, is returned unchanged and costs no shuffle.
+    round-robin. Only inputs of fewer than 32 splits are, a few gigabytes at most; any
+    larger table is returned unchanged and costs no shuffle, however many cores there are.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    cores = min(32, df.sparkSession.sparkContext.defaultParallelism)
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
