@@ -95,7 +95,7 @@ class Encoder:
         tokens, out = self.find(text or ""), []
         for at in range(0, len(tokens), self.room):
             part = tokens[at:at + self.room]
-            if unseen := {*part} - self.known.keys():
+            if unseen := {token for token in {*part} if token not in self.known}:
                 if len(self.known) + len(unseen) > self.room:
                     self.known.clear()
                     unseen = {*part}
