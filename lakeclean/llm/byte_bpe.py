@@ -87,8 +87,10 @@ class Encoder:
             return
         # One call for all: the cut is no piece, so it comes back as the unknown piece.
         ids = np.array(self.model.encode(_CUT.join(mapped for _, mapped in new)), np.int32)
-        for (token, _), part in zip(new, np.split(ids, np.flatnonzero(ids == 0)), strict=True):
-            self.known[token] = (part[part != 0] - 1).astype(np.int32).tobytes()
+        raw, start = (ids - 1).astype(np.int32).tobytes(), 0
+        for (token, _), end in zip(new, [*np.flatnonzero(ids == 0).tolist(), len(ids)], strict=True):
+            self.known[token] = raw[4 * start:4 * end]
+            start = end + 1
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text as consecutive 32-bit integers; none for NULL and empty texts."""
