@@ -74,20 +74,19 @@ def monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("returning", F.col("active") - F.col("new")))
 
 
-def _lines_with_location(model: SalesModel) -> DataFrame:
-    loc = model.customer_location
-    return (model.lines.join(loc, "customer_id", "left")
-            .withColumn("country", F.coalesce("country", F.lit(UNKNOWN)))
-            .withColumn("region", F.coalesce("region", F.lit(UNKNOWN))))
-
-
 def revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
-    """Revenue, orders and buying customers per standardised country and region."""
-    lines = _lines_with_location(SalesModel(spark, root))
-    return lines.groupBy("country", "region").agg(
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct("order_id").alias("orders"),
-        F.sum("amount").cast(MONEY).alias("revenue"))
+    """Revenue, orders and buying customers per standardised country and region.
+
+    Lines are summed per customer and order first, so the lookup and the two distinct counts
+    handle orders instead of lines.
+    """
+    model = SalesModel(spark, root)
+    orders = model.lines.groupBy("customer_id", "order_id").agg(F.sum("amount").alias("amount"))
+    return (orders.join(model.customer_location, "customer_id", "left")
+            .groupBy(F.coalesce("country", F.lit(UNKNOWN)).alias("country"), F.coalesce("region", F.lit(UNKNOWN)).alias("region"))
+            .agg(F.count_distinct("customer_id").alias("customers"),
+                 F.count_distinct("order_id").alias("orders"),
+                 F.sum("amount").cast(MONEY).alias("revenue")))
 
 
 # Age bands as (upper bound exclusive, label); NULL age is "unknown".

@@ -124,29 +124,30 @@ def duplicate_sales_report(spark: SparkSession, root: str) -> DataFrame:
     """Per extract file: lines, exact repeats, keys resent from earlier files and changed ones.
 
     Rows are folded to one row per (key, file) holding the sorted set of their contents,
-    then to one per (key, landing time); ``lag`` over a key's few landing times gives the
-    contents of the latest earlier landing. Windows are per order line, never global.
+    then to one per (key, landing time) that lists its files; ``lag`` over a key's few landing
+    times gives the contents of the latest earlier landing. Windows are per order line, never
+    global.
     """
     raw = SalesModel(spark, root).raw("sales_transactions")
-    per_file = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"))
-    exact = (raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-             .groupBy("source_file").agg(F.sum(F.col("_n") - 1).alias("exact_repeats")))
+    per_file = (raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+                .groupBy("source_file").agg(F.sum("_n").alias("lines"), F.sum(F.col("_n") - 1).alias("exact_repeats")))
     keyed = (raw.select(clean_text("order_id").alias("_oid"), clean_text("line_number").alias("_ln"),
                         "source_file", "landed_at", F.struct(*CHANGE_COLUMNS).alias("_row"))
              .where(F.col("_oid").isNotNull() & F.col("_ln").isNotNull()))
     per_key_file = keyed.groupBy("_oid", "_ln", "source_file").agg(
         F.min("landed_at").alias("landed_at"), F.array_sort(F.collect_set("_row")).alias("_rows"))
     per_landing = per_key_file.groupBy("_oid", "_ln", "landed_at").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_rows")))).alias("_landing_rows"))
+        F.collect_list(F.struct("source_file", "_rows")).alias("_files"))
     w = Window.partitionBy("_oid", "_ln").orderBy("landed_at")
-    prev = per_landing.select("_oid", "_ln", "landed_at", F.lag("_landing_rows").over(w).alias("_prev_rows"))
-    flags = (per_key_file.join(prev, ["_oid", "_ln", "landed_at"])
+    landing_rows = F.array_sort(F.array_distinct(F.flatten("_files._rows")))
+    flags = (per_landing.select("_files", F.lag(landing_rows).over(w).alias("_prev_rows"))
              .where(F.col("_prev_rows").isNotNull())
+             .select(F.inline("_files"), "_prev_rows")
              .groupBy("source_file").agg(
                  F.count(F.lit(1)).alias("resent"),
                  F.count(F.when(~F.col("_rows").eqNullSafe(F.col("_prev_rows")), 1)).alias("changed")))
-    return (per_file.join(exact, "source_file", "left").join(flags, "source_file", "left")
-            .select("source_file", "lines", F.coalesce("exact_repeats", F.lit(0)).cast("bigint").alias("exact_repeats"),
+    return (per_file.join(flags, "source_file", "left")
+            .select("source_file", "lines", "exact_repeats",
                     F.coalesce("resent", F.lit(0)).cast("bigint").alias("resent"),
                     F.coalesce("changed", F.lit(0)).cast("bigint").alias("changed")))
 
@@ -168,19 +169,17 @@ def missing_extract_days(spark: SparkSession, root: str) -> DataFrame:
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, NULLs, blanks and distinct trimmed values for every column of one table.
 
-    Columns are unpivoted into (column, value) pairs so one aggregation profiles them all;
-    distinct counts come from a (column, value) group-by that is partially aggregated.
+    Rows, NULLs and blanks of all columns come from one plain aggregate. Only the distinct
+    counts need (column, value) pairs, in a group-by that is partially aggregated.
     """
-    cols = df.columns
-    as_text = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in cols]
-    long = df.select(F.explode(F.array(*as_text)).alias("p")).select("p.column_name", "p.v")
-    trimmed = F.nullif(F.btrim(F.col("v"), F.lit(" \t\r\n")), F.lit(""))
-    long = long.withColumn("t", trimmed)
-    counts = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("v").isNull(), 1)).alias("nulls"),
-        F.count(F.when(F.col("v").isNotNull() & F.col("t").isNull(), 1)).alias("blanks"))
-    distinct = (long.where(F.col("t").isNotNull()).select("column_name", "t").distinct()
+    trimmed = {c: F.nullif(F.btrim(F.col(c).cast("string"), F.lit(" \t\r\n")), F.lit("")) for c in df.columns}
+    totals = df.agg(F.count(F.lit(1)).alias("rows"), *[
+        F.struct(F.lit(c).alias("column_name"), F.count(F.when(F.col(c).isNull(), 1)).alias("nulls"),
+                 F.count(F.when(F.col(c).isNotNull() & t.isNull(), 1)).alias("blanks")).alias(f"_{i}")
+        for i, (c, t) in enumerate(trimmed.items())])
+    counts = totals.select("rows", F.inline(F.array(*[f"_{i}" for i in range(len(trimmed))])))
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), t.alias("t")) for c, t in trimmed.items()])
+    distinct = (df.select(F.inline(pairs)).where(F.col("t").isNotNull()).distinct()
                 .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values")))
     return (counts.join(distinct, "column_name", "left")
             .select(F.lit(table_name).alias("table_name"), "column_name", "rows", "nulls", "blanks",

@@ -128,9 +128,13 @@ def current_lines(clean: DataFrame) -> DataFrame:
     shuffle, so however many copies one line has, each task ships one row for it. Rows
     equal in rank are decided by their content, so the result does not depend on row order.
     """
-    payload = F.struct(*[F.col(c) for c in CLEAN_COLUMNS if c not in LINE_KEY])
+    rank = F.col("_best.rank")
+    # The rank holds these columns already, so the shuffled rows carry each value once.
+    ranked = {"landed_at": rank["landed_at"], "source_file": rank["source_file"], "quantity": -rank["neg_quantity"],
+              "amount": -rank["neg_amount"], "ship_date": F.date_from_unix_date(-rank["neg_ship_day"])}
+    others = [c for c in CLEAN_COLUMNS if c not in LINE_KEY and c not in ranked]
     best = clean.groupBy(*LINE_KEY).agg(
-        F.max(F.struct(copy_rank().alias("rank"), payload.alias("row"))).alias("_best"),
+        F.max(F.struct(copy_rank().alias("rank"), *others)).alias("_best"),
         F.size(F.collect_set("landed_at")).cast("int").alias("versions"))
-    return best.select(*[F.col(c) if c in LINE_KEY else F.col(f"_best.row.{c}").alias(c) for c in CLEAN_COLUMNS],
-                       "versions")
+    values = ranked | {c: F.col(f"_best.{c}") for c in others} | {c: F.col(c) for c in LINE_KEY}
+    return best.select(*[values[c].alias(c) for c in CLEAN_COLUMNS], "versions")

@@ -65,16 +65,21 @@ def channel_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_rollup_year_region_category(spark: SparkSession, root: str) -> DataFrame:
-    """Revenue rolled up over year, customer region and category, with subtotals."""
+    """Revenue rolled up over year, customer region and category, with subtotals.
+
+    Lines are summed per customer before the region is looked up, and per region before the
+    subtotals, so neither step handles a large account or a line more than once.
+    """
     model = SalesModel(spark, root)
     region = (model.locations.where(F.col("customer_id").isNotNull())
               .groupBy("customer_id").agg(F.min("region").alias("region")))
-    lines = (model.lines_with_category().join(region, "customer_id", "left")
-             .withColumn("region", F.coalesce("region", F.lit(UNKNOWN)))
-             .withColumn("year", F.year("order_date")))
-    out = lines.rollup("year", "region", "category").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("amount").cast(MONEY).alias("revenue"),
-        F.grouping_id("year", "region", "category").alias("_gid"))
+    sums = [F.sum("lines").alias("lines"), F.sum("revenue").cast(MONEY).alias("revenue")]
+    bought = (model.lines_with_category().groupBy("customer_id", F.year("order_date").alias("year"), "category")
+              .agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").cast(MONEY).alias("revenue")))
+    cells = (bought.join(region, "customer_id", "left")
+             .groupBy("year", F.coalesce("region", F.lit(UNKNOWN)).alias("region"), "category").agg(*sums))
+    out = cells.rollup("year", "region", "category").agg(
+        *sums, F.grouping_id("year", "region", "category").alias("_gid"))
     # grouping_id bits are set for rolled-up columns; rollup only drops trailing columns,
     # so the number of set bits is the number of rolled-up columns.
     level = (F.col("_gid").bitwiseAND(1) + F.shiftright(F.col("_gid"), 1).bitwiseAND(1)
@@ -159,12 +164,12 @@ def heavy_hitter_products(spark: SparkSession, root: str, share: float = 0.01) -
     """Products holding at least ``share`` of all current lines, with their line counts.
 
     Counting per product is a partially aggregated group-by (one row per product and task
-    before the shuffle), so the counts are exact at no extra cost; the total is a scalar
-    subquery.
+    before the shuffle), so the counts are exact at no extra cost. The total is the sum of
+    the counts, so the lines are read once.
     """
     lines = SalesModel(spark, root).lines
-    total = lines.select(F.count(F.lit(1))).scalar()
-    per = lines.groupBy("product_number").agg(F.count(F.lit(1)).alias("est_lines"))
+    per = reuse(lines.groupBy("product_number").agg(F.count(F.lit(1)).alias("est_lines")))
+    total = per.select(F.sum("est_lines")).scalar()
     return per.where(F.col("est_lines") >= total * F.lit(share))
 
 
