@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 # Spark's CSV reader turns a field equal to ``nullValue`` into NULL. Its default, the empty
@@ -68,3 +69,19 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
     """
     (df.write.mode("overwrite").format(fmt).option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).save(path))
+
+
+def partition_stats(spark: SparkSession, path: str, partition: str) -> DataFrame:
+    """Data files, rows and bytes of each partition of a stored Parquet table that holds rows.
+
+    Files are measured as listed, without reading their content; marker, checksum and hidden
+    files do not count. Rows are counted per file first, from file footers and paths alone.
+    """
+    def value(file: str):
+        return F.regexp_extract(file, f"/{partition}=([^/]+)/", 1).alias(partition)
+
+    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").load(path)
+              .groupBy(value("path")).agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes")))
+    rows = (spark.read.parquet(path).groupBy(F.col("_metadata.file_path").alias("file")).agg(F.count(F.lit(1)).alias("rows"))
+            .groupBy(value("file")).agg(F.sum("rows").alias("rows")))
+    return rows.join(listed, partition).select(partition, "files", "rows", "bytes")

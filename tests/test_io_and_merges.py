@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakeclean.functions import add_technical_columns
 from lakeclean.plans import merges
 from lakeclean.plans.model import SalesModel
-from lakeclean.sources.files import overwrite_partitions, read_csv, read_parquet, write_reject, write_table
+from lakeclean.sources.files import overwrite_partitions, partition_stats, read_csv, read_parquet, write_reject, write_table
 
 
 def test_csv_reader_keeps_text_and_pads_short_rows(spark, tmp_dir):
@@ -118,3 +118,12 @@ def test_partitioned_upsert_rewrites_only_touched_partitions(spark, tmp_dir):
     # A lower-ranked copy changes nothing; the NULL partition is kept throughout.
     merge([("k3", 0, "C")])
     assert rows() == [("k1", 2, "A"), ("k2", 5, "C"), ("k3", 1, "C"), ("k4", 1, None)]
+
+
+def test_partition_stats_measure_the_stored_files(spark, tmp_path):
+    path = tmp_path / "sales"
+    rows = spark.createDataFrame([(i, "2024-01" if i % 3 else "2024-02") for i in range(30)], "id int, month string")
+    write_table(rows.repartition(2), str(path), partition_by=["month"])
+    found = {r["month"]: (r["files"], r["rows"], r["bytes"]) for r in partition_stats(spark, str(path), "month").collect()}
+    stored = {m: list((path / f"month={m}").glob("*.parquet")) for m in ("2024-01", "2024-02")}
+    assert found == {m: (len(f), n, sum(x.stat().st_size for x in f)) for (m, f), n in zip(stored.items(), (20, 10), strict=True)}
