@@ -70,6 +70,18 @@ def _prior(groups: DataFrame) -> Prior:
     return Prior(mean, max(noise / between - 1, 1.0))
 
 
+def evidence(documents: DataFrame, model: LogisticRegressionModel | None, keep: dict[str, str], text: str = "text") -> DataFrame:
+    """Probability of good quality of each text by itself, as ``evidence``; 0.5 without a model.
+
+    ``keep`` maps names of further result columns to columns of the input.
+    """
+    named = documents.select(*(F.col(c).alias(n) for n, c in keep.items()), *(c.alias(n) for n, c in text_features(F.col(text)).items()))
+    if model is None:
+        return named.select(*keep, F.lit(0.5).alias("evidence"))
+    found = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(named))
+    return found.select(*keep, vector_to_array("probability")[1].alias("evidence"))
+
+
 def score(documents: DataFrame, model: LogisticRegressionModel | None, text: str = "text", doc_id: str = "doc_id",
           host: str = "host", path: str = "path") -> DataFrame:
     """One row per input row: ``doc_id``, ``evidence``, ``host_quality``, ``path_quality``, ``score``, ``predicted``.
@@ -78,14 +90,14 @@ def score(documents: DataFrame, model: LogisticRegressionModel | None, text: str
     or path is a group of its own kind: such documents fall back to the next level up. Without a
     model every text's evidence is 0.5.
     """
-    named = documents.select(F.col(doc_id).alias("doc_id"), F.col(host).alias("host"), F.col(path).alias("path"),
-                             *(c.alias(n) for n, c in text_features(F.col(text)).items()))
-    if model is None:
-        rows = named.withColumn("evidence", F.lit(0.5))
-    else:
-        found = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(named))
-        rows = found.withColumn("evidence", vector_to_array("probability")[1])
-    rows = rows.select("doc_id", "host", "path", "evidence")
+    return combine(evidence(documents, model, {"doc_id": doc_id, "host": host, "path": path}, text))
+
+
+def combine(rows: DataFrame) -> DataFrame:
+    """The result of ``score`` from rows with ``doc_id``, ``host``, ``path`` and ``evidence``.
+
+    Where sites come from another table, join them to the evidence, so that no text is shuffled.
+    """
     paths = rows.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("evidence").alias("good")).persist()
     hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     top, low = _prior(hosts.where("host is not null")), _prior(paths.where("path is not null"))
