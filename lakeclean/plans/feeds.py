@@ -23,6 +23,7 @@ from lakeclean.functions import (
 )
 from lakeclean.operators.history import latest_per_key, repair_validity
 from lakeclean.operators.joins import broadcast_if_small
+from lakeclean.plans import sales
 
 # Product line codes and their labels; any other code (or none) is "Unknown".
 PRODUCT_LINES = {"M": "Mountain", "R": "Road", "T": "Touring", "S": "Other"}
@@ -33,6 +34,15 @@ YES_NO = {"YES": True, "NO": False}
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 
+# Text columns that each feed delivers.
+RAW_COLUMNS = {
+    "customer_master": ["customer_id", "customer_name", "segment", "account_balance", "updated_date"],
+    "customer_demographics": ["customer_id", "birth_date", "gender"],
+    "customer_locations": ["customer_id", "country", "region"],
+    "product_master": ["prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt", "prd_end_dt"],
+    "product_categories": ["ID", "CAT", "SUBCAT", "MAINTENANCE"],
+    "sales_transactions": sales.RAW_COLUMNS,
+}
 PRODUCT_COLUMNS = ["product_id", "product_key", "category_id", "product_number", "product_name", "cost",
                    "product_line", "start_date", "end_date", "end_status", "is_current"]
 CATEGORY_COLUMNS = ["category_id", "category", "subcategory", "needs_maintenance"]

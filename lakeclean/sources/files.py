@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 NULL_MARKER = "\u0000"
 
 
-def read_csv(spark: SparkSession, path: str, header: bool = True, infer_schema: bool = False, sep: str = ",",
+def read_csv(spark: SparkSession, path: str | Sequence[str], header: bool = True, infer_schema: bool = False, sep: str = ",",
              mode: str = "PERMISSIVE", multi_line: bool = False, schema=None) -> DataFrame:
     """Read CSV as the bronze zone stores it: header-driven names, text columns.
 
@@ -32,7 +32,26 @@ def read_csv(spark: SparkSession, path: str, header: bool = True, infer_schema:
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    return reader.csv(path if isinstance(path, str) else list(path))
+
+
+def read_copies(spark: SparkSession, paths: Sequence[str], modified: str | None = None) -> DataFrame:
+    """Read CSV files of one header, large ones in many tasks.
+
+    Only a file with a line break inside quotes has to be read whole by one task. It is known
+    by a line with an odd number of quotes, which a first pass over the lines looks for.
+    ``modified`` names a column that gets each file's modification time.
+    """
+    lines = spark.read.text(list(paths))
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    broken = {r["name"] for r in lines.where(quotes % 2 == 1).select(F.col("_metadata.file_name").alias("name")).distinct().collect()}
+    frames = []
+    for whole in (False, True):
+        part = [p for p in paths if (p.rsplit("/", 1)[-1] in broken) == whole]
+        if part:
+            rows = read_csv(spark, part, multi_line=whole)
+            frames.append(rows if modified is None else rows.withColumn(modified, F.col("_metadata.file_modification_time")))
+    return frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
