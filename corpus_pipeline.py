@@ -14,40 +14,57 @@ from lakeclean.llm.queries import table, tokenizer_file
 from lakeclean.session import written
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of the documents whose id is listed, one for each id."""
-    return docs.join(ids.select(F.col("doc_id").alias("_kept")).distinct(), F.col("doc_id") == F.col("_kept"), "left_semi")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Documents, as read from files, with ``_row``: the id, for order, and a place that no two rows share.
+
+    Rows without an id come last. Documents that do not come from files are written first.
+    """
+    if not docs.inputFiles():
+        docs = written(docs, "documents")
+    return docs.withColumn("_row", F.struct(
+        F.col("doc_id").isNull().alias("without_id"), "doc_id",
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at")))
+
+
+def _select(docs: DataFrame, found: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Exactly the numbered documents whose ``_row`` is among the ``doc_id`` found (``left_anti``: is not)."""
+    rows = found.select(F.col("doc_id.file").alias("_file"), F.col("doc_id.at").alias("_at"))
+    return docs.join(rows, (F.col("_row.file") == F.col("_file")) & (F.col("_row.at") == F.col("_at")), how).drop("_row")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language: no text, no letters, or evenly mixed."""
-    found = language_id.identify(docs, language_id.fit(docs))
-    return _keep(docs, found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= 0.5)))
+    model, docs = language_id.fit(docs), _numbered(docs)
+    found = language_id.identify(docs, model, doc_id="_row")
+    return _select(docs, found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= 0.5)))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of equal texts."""
-    return _keep(docs, exact_dedup.exact_duplicates(docs).where("kept"))
+    docs = _numbered(docs)
+    return _select(docs, exact_dedup.exact_duplicates(docs, doc_id="_row").where("kept"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
-    return _keep(docs, simhash.near_duplicates(docs).where("doc_id = component_id"))
+    docs = _numbered(docs)
+    return _select(docs, simhash.near_duplicates(docs, doc_id="_row").where("doc_id = component_id"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, changed or not."""
-    found = decontamination.find_contamination(docs, table(spark, sf_dir, "benchmark"))
-    return docs.join(found.select(F.col("doc_id").alias("_found")).distinct(), F.col("doc_id") == F.col("_found"), "left_anti")
+    docs = _numbered(docs)
+    return _select(docs, decontamination.find_contamination(docs, table(spark, sf_dir, "benchmark"), doc_id="_row"), "left_anti")
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to exactly its text."""
     ranks = byte_bpe.read_ranks(spark, tokenizer_file())
-    tokens = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
-    text = docs.select(F.col("doc_id").alias("_id"), F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("digest"))
-    return (tokens.select("doc_id", "ids", F.size("ids").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded"))
-            .join(text, F.col("doc_id") == F.col("_id")).select("doc_id", "ids", "n_tokens", (F.col("decoded") == F.col("digest")).alias("exact")))
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    rows = docs.select(F.struct("doc_id", digest.alias("digest")).alias("row"), "text")  # the digest travels with the id
+    tokens = byte_bpe.decode(byte_bpe.encode(rows, ranks, doc_id="row"), ranks)
+    return tokens.select("doc_id.doc_id", "ids", F.size("ids").alias("n_tokens"),
+                         (F.sha2("decoded", 256) == F.col("doc_id.digest")).alias("exact"))
 
 
 STAGES = [
