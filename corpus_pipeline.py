@@ -13,6 +13,10 @@ from lakeclean.llm import byte_bpe, decontamination, exact_dedup, language_id, s
 from lakeclean.llm.queries import table, tokenizer_file
 from lakeclean.session import written
 
+# Words of one language are usually 10 to 100 times likelier in it than in the next one; where it
+# is less than e times on average, over a third of the text is in another language.
+LEAST_LEAD = 1.0
+
 
 def _numbered(docs: DataFrame) -> DataFrame:
     """Documents, as read from files, with ``_row``: the id, for order, and a place that no two rows share.
@@ -33,10 +37,16 @@ def _select(docs: DataFrame, found: DataFrame, how: str = "left_semi") -> DataFr
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: no text, no letters, or evenly mixed."""
-    model, docs = language_id.fit(docs), _numbered(docs)
+    """Drop documents without a recognisable language: no text, no letters, or evenly mixed.
+
+    Languages are learned from the labelled documents. Without any, all that have letters stay.
+    """
+    model = language_id.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    docs = _numbered(docs)
     found = language_id.identify(docs, model, doc_id="_row")
-    return _select(docs, found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= 0.5)))
+    return _select(docs, found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("lead") >= LEAST_LEAD)))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

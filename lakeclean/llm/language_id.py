@@ -132,10 +132,11 @@ class _Scorer:
             self.used += 1
         return row
 
-    def best(self, text: str | None) -> tuple[str, float]:
+    def best(self, text: str | None) -> tuple[str, float, float]:
+        """Language, its share of the evidence, and its lead per word over the next language."""
         words = words_of(text)
         if not self.model.languages or not any(c.isalpha() for w in words for c in w):
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 0.0
         total = np.zeros(len(self.model.languages))
         for at in range(0, len(words), self.room // 2):
             part = words[at:at + self.room // 2]
@@ -148,13 +149,17 @@ class _Scorer:
             total += self.rows[rows].sum(axis=0, dtype=np.float64)
         chance = np.exp(total - total.max())
         top = int(chance.argmax())
-        return self.model.languages[top], float(chance[top] / chance.sum())
+        lead = (total[top] - np.delete(total, top).max(initial=-np.inf)) / len(words)
+        return self.model.languages[top], float(chance[top] / chance.sum()), float(lead)
 
 
 def identify(documents: DataFrame, model: LanguageModel, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """One row per input row: ``doc_id``, ``lang_pred`` and ``score`` (0 to 1).
+    """One row per input row: ``doc_id``, ``lang_pred``, ``score`` (0 to 1) and ``lead``.
 
-    A text that is NULL or has no letter gets ``und`` and score 0, as does every text when
+    ``score`` weighs the evidence of the whole text, so it nears 1 for any longer text. ``lead``
+    is the mean log evidence per word by which the language is ahead of the next one: near 0
+    for evenly mixed texts of any length, infinite if only one language was learned.
+    A text that is NULL or has no letter gets ``und``, score 0 and lead 0, as does every text when
     nothing was learned. Equal scores go to the language first in the alphabet. Other
     columns of the input are not read.
     """
@@ -165,9 +170,9 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text", doc
         for batch in batches:
             found = [scorer.best(t.as_py()) for t in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array([f[0] for f in found], pa.string()),
-                                   pa.array([f[1] for f in found], pa.float64())],
-                                  names=["doc_id", "lang_pred", "score"])
+                                   pa.array([f[1] for f in found], pa.float64()), pa.array([f[2] for f in found], pa.float64())],
+                                  names=["doc_id", "lang_pred", "score", "lead"])
 
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(score, f"doc_id {id_type}, lang_pred string, score double")
+    return rows.mapInArrow(score, f"doc_id {id_type}, lang_pred string, score double, lead double")

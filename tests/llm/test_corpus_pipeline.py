@@ -33,6 +33,21 @@ def test_documents_without_id_stay_in_the_corpus(spark, documents):
     assert kept(corpus_pipeline.known_language(spark, documents, "")) == kept(documents)
 
 
+def test_unlabelled_documents_with_letters_stay(spark, texts):
+    rows = [(1, texts[0]), (2, "Été 2024"), (3, "12 34 !!"), (4, None), (5, "")]
+    unlabelled = spark.createDataFrame([(i, t, None) for i, t in rows], "doc_id long, text string, lang string")
+    assert kept(corpus_pipeline.known_language(spark, unlabelled, "")) == rows[:2]
+
+
+def test_long_evenly_mixed_documents_go(spark, texts):
+    german = "das haus und der garten mit drei fenstern steht nahe am fluss wo leute jeden morgen spazieren".split()
+    rng = random.Random(6)
+    rows = [(i, " ".join(rng.choice(w) for _ in range(60)), lang) for i, (w, lang) in enumerate([(WORDS, "en"), (german, "de")] * 20)]
+    mixed = " ".join(rng.choice(w) for _ in range(300) for w in (WORDS, german))
+    documents = spark.createDataFrame([*rows, (90, mixed, None)], "doc_id long, text string, lang string")
+    assert kept(corpus_pipeline.known_language(spark, documents, "")) == sorted([r[:2] for r in rows], key=str)
+
+
 @pytest.mark.parametrize("stage", [corpus_pipeline.without_copies, corpus_pipeline.without_near_copies])
 def test_one_row_of_each_group_of_copies_stays(spark, documents, texts, stage):
     a, b, c, d = texts
