@@ -1,27 +1,32 @@
 """Benchmark questions inside documents, also when their numbers or names were changed.
 
 Benchmark items and documents are brought to a template: lower-case words, with typed
-placeholders for numbers, for names (capitalised words within a sentence) and for units
-after a number. Windows of template words are matched by hash. A match counts only if its
-slots are consistent: throughout the passage, each number, name or unit of the item must
-correspond to one value in the document and the other way round, so that a re-parameterised
-question is caught and a chance match of patterns is not.
+placeholders for numbers, for names and for units after a number. A name is a word that all
+texts together write with a capital more often than without, so that a word has the same
+symbol wherever it stands. Windows of template words are matched by hash. A match counts only
+if its slots are consistent: throughout the passage, each number, name or unit of the item
+must correspond to one value in the document, so that a re-parameterised question is caught
+and a chance match of patterns is not.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeclean.llm.shared_arrays import SortedTable, add_up, part_of, save
 from lakeclean.llm.words import LOWER_ASCII, Words, blocks, slice_hashes
-from lakeclean.session import written
+from lakeclean.session import work_path, written
 
 WINDOW = 13
-SHORTEST_ITEM = 5
+SHORTEST_PATTERN = 5
+_HELD_WORDS = 2_000_000
 # Units of measure, time and money that may follow a number.
 UNITS = ("mm cm m km in inch inches ft foot feet yd yards mi mile miles mg g kg lb lbs oz ounces pounds t tons ml cl l "
          "liters litres gallons s sec seconds min minutes h hour hours day days week weeks month months year years "
@@ -32,7 +37,7 @@ for _low, _high in (b"09", b"AZ", b"az"):
     _GAPS[_low:_high + 1] = False
 _GAPS[0x80:] = False
 _ENDS_SENTENCE = np.zeros(256, np.int64)
-_ENDS_SENTENCE[list(b".!?:;\n|\"")] = 1
+_ENDS_SENTENCE[list(b".!?:;)\n|\"")] = 1
 _NUMBER, _NAME, _UNIT = (np.uint64(i) for i in (1, 2, 3))
 
 
@@ -45,24 +50,80 @@ def _word_hashes(words: list[str]) -> np.ndarray:
 _UNIT_HASHES = np.sort(_word_hashes(UNITS))
 
 
-def template(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _capital(words: Words) -> np.ndarray:
+    initial = words.data[words.starts]
+    return (initial >= ord("A")) & (initial <= ord("Z"))
+
+
+def _lower(words: Words) -> np.ndarray:
+    return Words(LOWER_ASCII[words.data], words.starts, words.ends, words.first).hashes
+
+
+@dataclass
+class Names:
+    """Hashes of the lower-case forms of all names, as sorted arrays in a shared folder."""
+
+    folder: str
+    sizes: list[int]
+
+    @cached_property
+    def table(self) -> SortedTable:
+        return SortedTable(self.folder, "names", self.sizes)
+
+    def __call__(self, lower: np.ndarray) -> np.ndarray:
+        order = np.argsort(lower)
+        out = np.zeros(len(lower), bool)
+        out[order] = self.table.find(lower[order]) >= 0
+        return out
+
+
+def find_names(texts: DataFrame) -> Names:
+    """Words of the column ``text`` that are written with a capital more often than without."""
+    spark = texts.sparkSession
+    folder, parts = work_path(spark, "names"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def rows(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"part": pa.array(part_of(keys, parts), pa.int32()), "word": pa.array(keys.view(np.int64)),
+                                "excess": pa.array(counts)})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for batch in batches:
+            for _, words in blocks(batch, "text", gaps=_GAPS):
+                own = add_up(_lower(words), np.where(_capital(words), 1, -1))
+                keys, counts = add_up(np.concatenate((keys, own[0])), np.concatenate((counts, own[1])))
+                if len(keys) > _HELD_WORDS:
+                    yield rows(keys, counts)
+                    keys, counts = keys[:0], counts[:0]
+        yield rows(keys, counts)
+
+    def save_names(table: pa.Table) -> pa.Table:
+        part = table["part"][0].as_py()
+        save(folder, f"names-keys-{part:05d}", np.sort(table["word"].to_numpy().view(np.uint64)))
+        return pa.table({"part": pa.array([part], pa.int32()), "n": pa.array([table.num_rows], pa.int64())})
+
+    found = (texts.mapInArrow(count, "part int, word long, excess long").groupBy("part", "word").agg(F.sum("excess").alias("excess"))
+             .where("excess > 0").select("part", "word").groupBy("part").applyInArrow(save_names, "part int, n long").collect())
+    sizes = {r["part"]: r["n"] for r in found}
+    return Names(folder, [sizes.get(i, 0) for i in range(parts)])
+
+
+def template(words: Words, lower: np.ndarray, names: Names) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Template symbols of consecutive texts: value, first word, end word, and bounds per text.
 
-    Placeholders of one type in a row, such as the two parts of ``3.5`` or of a full name,
-    are one symbol.
+    ``lower``: hashes of the words' lower-case forms. Placeholders of one type in a row, such
+    as the two parts of ``3.5`` or of a full name, are one symbol.
     """
     n = len(words.starts)
     initial = words.data[words.starts] if n else np.zeros(0, np.uint8)
     number = (initial >= ord("0")) & (initial <= ord("9"))
-    capital = (initial >= ord("A")) & (initial <= ord("Z"))
     opening = np.zeros(n + 1, bool)
     opening[words.first] = True
     if n > 1:
         ends = np.concatenate(([0], np.cumsum(_ENDS_SENTENCE[words.data])))
         opening[1:-1] |= ends[words.starts[1:]] > ends[words.ends[:-1]]
     opening = opening[:n]
-    lower = Words(LOWER_ASCII[words.data], words.starts, words.ends, words.first).hashes
-    values = np.where(number, _NUMBER, np.where(capital & ~opening, _NAME, lower))
+    values = np.where(number, _NUMBER, np.where(names(lower), _NAME, lower))
     after_number = np.append(False, number[:-1])[:n] & ~opening
     values[after_number & np.isin(lower, _UNIT_HASHES) & ~number] = _UNIT
     starts_symbol = np.ones(n, bool)
@@ -72,42 +133,78 @@ def template(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return values[at], at, np.append(at[1:], n), np.searchsorted(at, words.first)
 
 
-def _windows(lengths: list[int] | None, known: np.ndarray | None, window: int):
-    """Rows for the template windows of texts: id, hash, length, place and the values in its slots.
+def _windows(names: Names, lengths: list[tuple[bool, int]] | None, known: np.ndarray | None, window: int):
+    """Rows for the windows of texts: id, whether word for word, hash, length, place and slot values.
 
-    ``lengths``: window lengths to look for; None for benchmark items, whose windows have the
-    usual length, or the item's own where it is shorter. ``known``: the hashes worth a row.
+    ``lengths``: kinds and lengths of windows to look for; None for benchmark items, whose
+    windows have the usual length, or the item's own where it is shorter. Where more than half
+    of an item's window is slots, or the item is very short, its row is the hash of its words
+    instead of its template. ``known``: the hashes worth a row.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, words in blocks(batch, "text", gaps=_GAPS):
-                values, start, end, first = template(words)
+                lower = _lower(words)
+                values, start, end, first = template(words, lower, names)
+                filled = np.concatenate(([0], np.cumsum(values <= _UNIT)))
                 size = np.diff(first)
-                last, own = np.repeat(first[1:], size), np.repeat(np.minimum(size, window), size)
-                place, ids, hashes, sizes, places, slots = np.arange(len(values)), [], [], [], [], []
-                for n in lengths if lengths is not None else np.unique(own[own >= SHORTEST_ITEM]).tolist():
-                    at = place[(place + n <= last) & ((own == n) | (lengths is not None))]
-                    found = slice_hashes(values, at, at + n)
-                    # Patterns need words of their own: at most half of a window may be slots.
-                    filled = np.concatenate(([0], np.cumsum(values <= _UNIT)))
-                    good = 2 * (filled[at + n] - filled[at]) <= n
+                place, last = np.arange(len(values)), np.repeat(first[1:], size)
+                found = []  # word for word, length, places, hashes
+                if lengths is None:
+                    own = np.repeat(np.minimum(size, window), size)
+                    for n in np.unique(own).tolist():
+                        at = place[(place + n <= last) & (own == n)]
+                        pattern = (2 * (filled[at + n] - filled[at]) <= n) & (n >= min(SHORTEST_PATTERN, window))
+                        found.append((False, n, at[pattern], slice_hashes(values, at[pattern], at[pattern] + n)))
+                else:
+                    last_word = np.repeat(words.first[1:], words.counts)
+                    for literal, n in lengths:
+                        if literal:
+                            at = np.flatnonzero(np.arange(len(lower)) + n <= last_word)
+                        else:
+                            at = place[place + n <= last]
+                            at = at[2 * (filled[at + n] - filled[at]) <= n]
+                        found.append((literal, n, at, slice_hashes(lower if literal else values, at, at + n)))
+                ids, literals, hashes, sizes, places, slots = [], [], [], [], [], []
+                text = LOWER_ASCII[words.data]
+                for literal, n, at, hashed in found:
                     if known is not None and len(known):
-                        good &= known[np.minimum(np.searchsorted(known, found), len(known) - 1)] == found
-                    for i, h in zip(at[good].tolist(), found[good].tolist(), strict=True):
-                        text = int(np.searchsorted(first, i, "right")) - 1
-                        ids.append(text)
+                        good = known[np.minimum(np.searchsorted(known, hashed), len(known) - 1)] == hashed
+                        at, hashed = at[good], hashed[good]
+                    bounds = words.first if literal else first
+                    for i, h in zip(at.tolist(), hashed.tolist(), strict=True):
+                        row = int(np.searchsorted(bounds, i, "right")) - 1
+                        ids.append(row)
+                        literals.append(literal)
                         hashes.append(h)
                         sizes.append(n)
-                        places.append(i - int(first[text]))
-                        slots.append([words.data[words.starts[start[j]]:words.ends[end[j] - 1]].tobytes().decode()
-                                      for j in range(i, i + n) if values[j] <= _UNIT])
+                        places.append(i - int(bounds[row]))
+                        slots.append([] if literal else [
+                            {"edge": (j == i) - (j == i + n - 1), "value": " ".join(
+                                text[words.starts[k]:words.ends[k]].tobytes().decode() for k in range(start[j], end[j]))}
+                            for j in range(i, i + n) if values[j] <= _UNIT])
                 yield pa.record_batch([
-                    rows.column(0).take(pa.array(ids, pa.int64())), pa.array(np.array(hashes, np.uint64).view(np.int64)),
-                    pa.array(sizes, pa.int32()), pa.array(places, pa.int32()), pa.array(slots, pa.list_(pa.string()))],
-                    names=["id", "hash", "size", "place", "slots"])
+                    rows.column(0).take(pa.array(ids, pa.int64())), pa.array(literals, pa.bool_()),
+                    pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(sizes, pa.int32()), pa.array(places, pa.int32()),
+                    pa.array(slots, pa.list_(pa.struct({"edge": pa.int32(), "value": pa.string()})))],
+                    names=["id", "literal", "hash", "size", "place", "slots"])
     return run
 
 
+def _compare(asked: Column, given: Column) -> Column:
+    """What an item's slot and a document's slot hold, and whether they lie at a window's edge.
+
+    A slot at the edge of a passage may have grown together with what stands beside it in the
+    document, so there the values are equal if the document's begins or ends with the item's.
+    """
+    def padded(slot: Column) -> Column:
+        return F.concat(F.lit(" "), slot["value"], F.lit(" "))
+
+    same = (F.when(asked["edge"] > 0, F.endswith(padded(given), padded(asked)))
+            .when(asked["edge"] < 0, F.startswith(padded(given), padded(asked))).otherwise(asked["value"] == given["value"]))
+    return F.struct((asked["edge"] != 0).alias("edge"), asked["value"].alias("asked"), given["value"].alias("given"), same.alias("same"))
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "text", doc_id: str = "doc_id",
                        item_text: str = "text", item_id: str = "item_id", window: int = WINDOW,
                        broadcast_hashes: int = 4_000_000) -> DataFrame:
@@ -115,37 +212,35 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "
 
     Columns ``doc_id``, ``item_id``, ``windows`` (matching windows) and ``changed`` (whether any
     slot differs from the item's). A passage matches from ``window`` template words on, or as a
-    whole where the item is shorter; items of fewer than five template words are too common to
-    tell and never match. NULL texts hold nothing; rows without an id give pairs with a NULL id.
+    whole where the item is shorter. Items of fewer than five template words, and windows of
+    which more than half are slots, never match. NULL texts hold nothing; rows without an id give pairs with a NULL id.
 
     Document windows are checked against the benchmark's window hashes before they become rows.
     Those hashes are broadcast while there are at most ``broadcast_hashes`` (32 MB); beyond that
     every window becomes a row and meets the benchmark in a shuffled join.
     """
+    names = find_names(documents.select(F.col(text).alias("text")).unionByName(benchmark.select(F.col(item_text).alias("text"))))
+
     def windows(df: DataFrame, key: str, content: str, *how) -> DataFrame:
         rows = df.select(F.col(key).alias("id"), F.col(content).alias("text"))
         kind = rows.schema["id"].dataType.simpleString()
-        return rows.mapInArrow(_windows(*how, window), f"id {kind}, hash long, size int, place int, slots array<string>")
+        return rows.mapInArrow(_windows(names, *how, window), f"id {kind}, literal boolean, hash long, size int, place int, "
+                                                              "slots array<struct<edge: int, value: string>>")
 
-    items = written(windows(benchmark, item_id, item_text, None, None).dropDuplicates(["id", "hash", "place"]), "benchmark-windows")
-    lengths = sorted(r[0] for r in items.select("size").distinct().collect())
+    items = written(windows(benchmark, item_id, item_text, None, None).dropDuplicates(["id", "literal", "hash", "place"]), "benchmark-windows")
+    lengths = sorted((r[0], r[1]) for r in items.select("literal", "size").distinct().collect())
     distinct = items.select("hash").distinct()
     known = None
     if distinct.count() <= broadcast_hashes:
         known = np.sort(np.array([r[0] for r in distinct.collect()], np.int64).view(np.uint64))
     found = windows(documents, doc_id, text, lengths, known)
-    matches = (found.alias("d").join(items.alias("i"), F.col("d.hash") == F.col("i.hash"))
-               .select(F.col("d.id").alias("doc_id"), F.col("i.id").alias("item_id"), F.col("d.place"),
-                       (F.col("d.place") - F.col("i.place")).alias("shift"),
-                       F.arrays_zip(F.col("i.slots").alias("asked"), F.col("d.slots").alias("given")).alias("pairs")))
+    matches = (found.alias("d").join(items.alias("i"), (F.col("d.hash") == F.col("i.hash")) & (F.col("d.literal") == F.col("i.literal")))
+               .select(F.col("d.id").alias("doc_id"), F.col("i.id").alias("item_id"), F.col("d.literal"), F.col("d.place"),
+                       (F.col("d.place") - F.col("i.place")).alias("shift"), F.zip_with("i.slots", "d.slots", _compare).alias("pairs")))
     # One passage is one alignment of document and item, so a group is no longer than the item.
-    passages = (matches.groupBy("doc_id", "item_id", "shift")
+    passages = (matches.groupBy("doc_id", "item_id", "literal", "shift")
                 .agg(F.countDistinct("place").alias("windows"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs")))
-
-    def distinct_of(side: str):
-        return F.size(F.array_distinct(F.transform("pairs", lambda p: p[side])))
-
-    consistent = (distinct_of("asked") == F.size("pairs")) & (distinct_of("given") == F.size("pairs"))
+    consistent = ((F.size(F.array_distinct(F.transform("pairs", lambda p: p["asked"]))) == F.size("pairs"))
+                  & (F.size(F.array_distinct(F.transform("pairs", lambda p: p["given"]))) == F.size("pairs")))
     return (passages.where(consistent).groupBy("doc_id", "item_id")
-            .agg(F.sum("windows").alias("windows"),
-                 F.min(F.exists("pairs", lambda p: p["asked"] != p["given"])).alias("changed")))
+            .agg(F.sum("windows").alias("windows"), F.min(F.exists("pairs", lambda p: ~p["same"])).alias("changed")))

@@ -75,6 +75,29 @@ def test_changed_questions_are_found_and_other_texts_left(spark):
     assert decontamination.find_contamination(documents, items.limit(0)).count() == 0
 
 
+@pytest.fixture(scope="module")
+def questions(spark):
+    """Pairs of a made-up question and a document that holds it, by what is special about them."""
+    return {
+        "capital after a number": ("What is the capital of that old kingdom", "1) What is the capital of that old kingdom"),
+        "name that opens": ("Tom has 5 pens and buys 3 more, how many now", "Ann has 7 pens and buys 4 more, how many now"),
+        "name that grows": ("Did Einstein write the letter that made Einstein famous", "Quiz by Bob: Did Einstein write the letter that made Einstein famous"),
+        "numbers that became equal": ("The baker sold 12 loaves and then 5 rolls before noon", "The baker sold 7 loaves and then 7 rolls before noon"),
+        "mostly slots": ("Convert 2 hours 30 minutes to seconds", "Now convert 2 hours 30 minutes to seconds please"),
+        "very short": ("Define entropy", "3. Define entropy."),
+    }
+
+
+def found_items(spark, pairs: list[tuple[str, str]]) -> set[tuple[int, int, bool]]:
+    items = spark.createDataFrame([(i, q) for i, (q, _) in enumerate(pairs)], "item_id long, text string")
+    documents = spark.createDataFrame([(i, d) for i, (_, d) in enumerate(pairs)], "doc_id long, text string")
+    return {(r.doc_id, r.item_id, r.changed) for r in decontamination.find_contamination(documents, items).collect()}
+
+
+def test_a_word_has_one_symbol_wherever_it_stands(spark, questions):
+    assert found_items(spark, [questions["capital after a number"], questions["name that opens"]]) == {(0, 0, False), (1, 1, True)}
+
+
 def test_lists_apply_from_listing_to_removal(spark):
     d = [date(2024, 1, n) for n in range(1, 32)]
     entries = spark.createDataFrame([("spam", "Bad.example ", d[4], True), ("spam", "bad.example", d[9], False), ("spam", "bad.example", d[19], True),
