@@ -6,7 +6,8 @@ texts together write with a capital more often than without, so that a word has
 symbol wherever it stands. Windows of template words are matched by hash. A match counts only
 if its slots are consistent: throughout the passage, each number, name or unit of the item
 must correspond to one value in the document, so that a re-parameterised question is caught
-and a chance match of patterns is not.
+and a chance match of patterns is not. Passages that consist mostly of slots, and very short
+items, have no pattern of their own and are matched word for word.
 """
 
 from __future__ import annotations
@@ -156,6 +157,8 @@ def _windows(names: Names, lengths: list[tuple[bool, int]] | None, known: np.nda
                         at = place[(place + n <= last) & (own == n)]
                         pattern = (2 * (filled[at + n] - filled[at]) <= n) & (n >= min(SHORTEST_PATTERN, window))
                         found.append((False, n, at[pattern], slice_hashes(values, at[pattern], at[pattern] + n)))
+                        a, b = start[at[~pattern]], end[at[~pattern] + n - 1]
+                        found += [(True, m, a[b - a == m], slice_hashes(lower, a[b - a == m], b[b - a == m])) for m in np.unique(b - a).tolist()]
                 else:
                     last_word = np.repeat(words.first[1:], words.counts)
                     for literal, n in lengths:
@@ -213,7 +216,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "
     Columns ``doc_id``, ``item_id``, ``windows`` (matching windows) and ``changed`` (whether any
     slot differs from the item's). A passage matches from ``window`` template words on, or as a
     whole where the item is shorter. Items of fewer than five template words, and windows of
-    which more than half are slots, never match. NULL texts hold nothing; rows without an id give pairs with a NULL id.
+    which more than half are slots, match word for word only. NULL texts hold nothing; rows without an id give pairs with a NULL id.
 
     Document windows are checked against the benchmark's window hashes before they become rows.
     Those hashes are broadcast while there are at most ``broadcast_hashes`` (32 MB); beyond that
@@ -240,7 +243,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "
     # One passage is one alignment of document and item, so a group is no longer than the item.
     passages = (matches.groupBy("doc_id", "item_id", "literal", "shift")
                 .agg(F.countDistinct("place").alias("windows"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs")))
-    consistent = ((F.size(F.array_distinct(F.transform("pairs", lambda p: p["asked"]))) == F.size("pairs"))
-                  & (F.size(F.array_distinct(F.transform("pairs", lambda p: p["given"]))) == F.size("pairs")))
+    # Slots within the passage are within one of its windows, too; only those at its own edges are left out.
+    inner = F.filter("pairs", lambda p: ~p["edge"])
+    consistent = F.size(F.array_distinct(F.transform(inner, lambda p: p["asked"]))) == F.size(inner)
     return (passages.where(consistent).groupBy("doc_id", "item_id")
             .agg(F.sum("windows").alias("windows"), F.min(F.exists("pairs", lambda p: ~p["same"])).alias("changed")))

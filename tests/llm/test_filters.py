@@ -98,6 +98,12 @@ def test_a_word_has_one_symbol_wherever_it_stands(spark, questions):
     assert found_items(spark, [questions["capital after a number"], questions["name that opens"]]) == {(0, 0, False), (1, 1, True)}
 
 
+def test_slots_do_not_hide_copies(spark, questions):
+    pairs = [questions[k] for k in ("name that grows", "numbers that became equal", "mostly slots", "very short")]
+    pairs.append(("Convert 3 hours 40 minutes to days", "Convert 5 hours 10 minutes to days"))  # no pattern of its own
+    assert found_items(spark, pairs) == {(0, 0, False), (1, 1, True), (2, 2, False), (3, 3, False)}
+
+
 def test_lists_apply_from_listing_to_removal(spark):
     d = [date(2024, 1, n) for n in range(1, 32)]
     entries = spark.createDataFrame([("spam", "Bad.example ", d[4], True), ("spam", "bad.example", d[9], False), ("spam", "bad.example", d[19], True),
