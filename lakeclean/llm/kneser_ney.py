@@ -1,13 +1,15 @@
-"""Word-pair language model with interpolated modified Kneser-Ney smoothing.
+"""Language model of any order with interpolated modified Kneser-Ney smoothing.
 
-Words and pairs of words are counted by Spark over all training texts: each task adds up
+Words and runs of words are counted by Spark over all training texts: each task adds up
 what it sees, and packed, sorted counts are exchanged by key range, so that frequent words
-cost no more than rare ones. The model is a set of sorted hash arrays in the shared folder:
-words sorted by hash, whose places are their ids, and pairs of ids. Workers memory-map the
-arrays to score texts; nothing of the model passes through Spark's driver but its sizes and
-discounts.
-
-Every text is its words followed by one end mark. The first word's context is a start mark.
+cost no more than rare ones. The model is a set of sorted arrays in the shared folder, one
+table for each length of runs. A run's id is its place in its table. Words are sorted by
+hash; the key of a longer run joins the ids of the two runs that it consists of, the one
+without its last word (its context) and the one without its first (its ending). Workers
+memory-map the arrays to score texts; nothing of the model passes through Spark's driver but
+its sizes and discounts.
+
+Every text is its words followed by one end mark. Before the first word stand start marks.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lakeclean.llm.shared_arrays import SortedTable, add_up, narrow, pack, part_of, save, unpack
 from lakeclean.llm.words import Words, blocks, sums_by_text
-from lakeclean.session import work_path, written
+from lakeclean.session import work_path
 
 END = np.uint64(0x2545F4914F6CDD1D)  # stands for the end mark among word hashes
 _SPREAD, _GATHER = np.uint64(0x9E3779B97F4A7C15), np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -95,21 +97,23 @@ def discounts(n: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class PairModel:
-    """What describes the arrays in ``folder``; small, whatever the size of the corpus."""
+class NgramModel:
+    """What describes the arrays in ``folder``; small, whatever the size of the corpus.
+
+    ``sizes`` and ``discounts`` have one entry for each length of runs, from single words on.
+    ``rest`` is what discounting takes from all words.
+    """
 
     folder: str
-    word_sizes: list[int]
-    pair_sizes: list[int]
+    sizes: list[list[int]]
     texts: int
     tokens: int
-    pair_discounts: np.ndarray
-    word_discounts: np.ndarray
-    word_rest: float
+    discounts: list[np.ndarray]
+    rest: float
 
     @property
     def types(self) -> int:
-        return sum(self.word_sizes)
+        return sum(self.sizes[0])
 
 
 def _sizes(rows: list, parts: int, value: str) -> list[int]:
@@ -118,111 +122,140 @@ def _sizes(rows: list, parts: int, value: str) -> list[int]:
 
 
 class _Ids:
-    """Ids of tokens: their places among all words, -1 for unseen ones."""
+    """Ids of the runs that end at each token: their places among all runs of a length, -1 for unseen ones."""
 
-    def __init__(self, folder: str, sizes: list[int]):
-        self.table = SortedTable(folder, "words", sizes)
+    def __init__(self, folder: str, sizes: list[list[int]]):
+        self.tables = [SortedTable(folder, f"runs{n}", own) for n, own in enumerate(sizes, 1)]
 
-    def __call__(self, hashes: np.ndarray) -> np.ndarray:
-        order = np.argsort(hashes)
-        out = np.empty(len(hashes), np.int64)
-        out[order] = self.table.find(hashes[order])
+    def __call__(self, hashes: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+        """One array for each length of runs."""
+        found = [self._find(self.tables[0], hashes, np.ones(len(hashes), bool))]
+        for shorter, table in zip(self.tables, self.tables[1:], strict=False):
+            context, keys = _joined(found[-1], first, int(shorter.offsets[-1]))
+            found.append(self._find(table, keys, (context >= 0) & (found[-1] >= 0)))
+        return found
+
+    @staticmethod
+    def _find(table: SortedTable, keys: np.ndarray, possible: np.ndarray) -> np.ndarray:
+        at = np.flatnonzero(possible)
+        at = at[np.argsort(keys[at])]
+        out = np.full(len(keys), -1, np.int64)
+        out[at] = table.find(keys[at])
         return out
 
 
-def _pairs(ids: np.ndarray, first: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
-    """Context of each token, and the key of context and token."""
+def _joined(ids: np.ndarray, first: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
+    """Context of each token, and the key of the run of context and token. ``start``: id of start marks."""
     context = np.append(start, ids[:-1])
     context[first[:-1]] = start
     return context, (context.astype(np.uint64) << np.uint64(32) | ids.astype(np.uint64) & np.uint64(0xFFFFFFFF)) * _SPREAD
 
 
-def fit(training: DataFrame, text: str = "text", folder: str | None = None, parts: int | None = None) -> PairModel:
+def fit(training: DataFrame, text: str = "text", folder: str | None = None, parts: int | None = None, order: int = 2) -> NgramModel:
     """Count all training texts and write the model's arrays to ``folder``.
 
-    ``folder`` is new and shared by all workers (by default one under the checkpoint folder).
-    ``parts`` should grow with the corpus: one part of the counts must fit a worker's memory. It
-    defaults to the number of shuffle partitions. NULL texts count as empty: one end mark each.
+    ``order``: length of the longest runs, two or more; a word's chance depends on ``order`` - 1
+    words before it. ``folder`` is new and shared by all workers (by default one under the
+    checkpoint folder). ``parts`` should grow with the corpus: one part of the counts must fit a
+    worker's memory. It defaults to the number of shuffle partitions. NULL texts count as empty:
+    one end mark each.
     """
+    if order < 2:
+        raise ValueError("order must be two or more")
     spark = training.sparkSession
-    folder = folder or work_path(spark, "pair-model")
+    folder = folder or work_path(spark, "ngram-model")
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = training.select(F.col(text).alias("text"))
-
-    def save_words(table: pa.Table) -> pa.Table:
-        part, keys, counts = _merge(table)
-        save(folder, f"words-keys-{part:05d}", keys)
-        save(folder, f"words-counts-{part:05d}", narrow(counts))
-        ends = int(counts[keys == END].sum())
-        return pa.table({"part": [part], "n": [len(keys)], "tokens": [int(counts.sum(dtype=np.int64))], "texts": [ends]})
-
-    found = (rows.mapInArrow(_counting(lambda: lambda words: tokens(words)[0], parts), _PACKED)
-             .groupBy("part").applyInArrow(save_words, "part long, n long, tokens long, texts long").collect())
-    word_sizes, texts, size = _sizes(found, parts, "n"), sum(r["texts"] for r in found), sum(r["tokens"] for r in found)
-    start = sum(word_sizes)
-    if start >= 1 << 32:
-        raise ValueError("more distinct words than 32-bit ids")
-    bounds = np.cumsum([0, *word_sizes])
-    bounds[-1] += 1  # the start mark follows the last word
-
-    def pair_keys() -> Callable[[Words], np.ndarray]:
-        ids = _Ids(folder, word_sizes)
-
-        def keys(words: Words) -> np.ndarray:
-            hashes, first = tokens(words)
-            return _pairs(ids(hashes), first, start)[1]
-        return keys
-
-    def save_pairs(table: pa.Table) -> pa.Table:
-        """Save a part of the pairs; hand on, per word, in how many pairs it is context or follower."""
-        part, keys, counts = _merge(table)
-        save(folder, f"pairs-keys-{part:05d}", keys)
-        save(folder, f"pairs-counts-{part:05d}", narrow(counts))
-        pair = keys * _GATHER
-        seen = np.minimum(counts, 3)[:, None] == np.arange(1, 4)
-        follower = np.zeros((len(pair), 4), np.uint64)
-        follower[:, 3] = 1
-        ids, sums = add_up(np.concatenate((pair >> np.uint64(32), pair & np.uint64(0xFFFFFFFF))),
-                           np.concatenate((np.column_stack((seen, np.zeros(len(pair), bool))).astype(np.uint64), follower)))
-        packed = pa.Table.from_batches(_in_parts(ids, sums, np.searchsorted(bounds, ids, "right") - 1))
-        n = packed.num_rows
-        return packed.append_column("source", pa.array([part] * n, pa.int32())).append_column(
-            "n", pa.array([len(keys)] * n, pa.int64())).append_column("seen", pa.array([_histogram(counts).tolist()] * n, pa.list_(pa.int64())))
-
-    sides = written(rows.mapInArrow(_counting(pair_keys, parts), _PACKED).groupBy("part").applyInArrow(
-        save_pairs, f"{_PACKED}, source int, n long, seen array<long>"), "pair-sides")
-    found = sides.select(F.col("source").alias("part"), "n", "seen").distinct().collect()
-    pair_sizes = _sizes(found, parts, "n")
-    pair_discounts = discounts(np.sum([r["seen"] for r in found] or [[0] * 4], axis=0))
-
-    def save_sides(table: pa.Table) -> pa.Table:
-        """Per word: the pairs it ends, and what discounting takes from the pairs it begins."""
-        part, ids, sums = _merge(table, 4)
-        ends, taken = (np.zeros(bounds[part + 1] - bounds[part], t) for t in (np.uint64, np.float32))
-        at = (ids - np.uint64(bounds[part])).astype(np.int64)
-        ends[at], taken[at] = sums[:, 3], sums[:, :3] @ pair_discounts[1:]
-        save(folder, f"words-ends-{part:05d}", narrow(ends))
-        save(folder, f"words-taken-{part:05d}", taken)
-        kinds = np.bincount(np.minimum(ends, 3), minlength=4)[1:]
-        return pa.table({"seen": [_histogram(ends).tolist()], "kinds": [kinds.tolist()]})
-
-    found = (sides.select("part", "keys", "counts").groupBy("part")
-             .applyInArrow(save_sides, "seen array<long>, kinds array<long>").collect())
-    word_discounts = discounts(np.sum([r["seen"] for r in found] or [[0] * 4], axis=0))
-    kinds = np.sum([r["kinds"] for r in found] or [[0] * 3], axis=0)
-    rest = float(kinds @ word_discounts[1:]) / max(1, sum(pair_sizes)) if found else 1.0
-    return PairModel(folder, word_sizes, pair_sizes, texts, size, pair_discounts, word_discounts, rest)
+    sizes: list[list[int]] = []
+    texts = size = 0
+
+    def keys_of(known: list[list[int]]) -> Callable[[], Callable[[Words], np.ndarray]]:
+        def opened() -> Callable[[Words], np.ndarray]:
+            ids = _Ids(folder, known) if known else None
+
+            def keys(words: Words) -> np.ndarray:
+                hashes, first = tokens(words)
+                return _joined(ids(hashes, first)[-1], first, sum(known[-1]))[1] if ids else hashes
+            return keys
+        return opened
+
+    def save_runs(n: int):
+        def run(table: pa.Table) -> pa.Table:
+            part, keys, counts = _merge(table)
+            save(folder, f"runs{n}-keys-{part:05d}", keys)
+            save(folder, f"runs{n}-counts-{part:05d}", narrow(counts))
+            ends = int(counts[keys == END].sum()) if n == 1 else 0
+            return pa.table({"part": [part], "n": [len(keys)], "tokens": [int(counts.sum(dtype=np.int64))], "texts": [ends],
+                             "seen": [_histogram(counts).tolist()]})
+        return run
+
+    for n in range(1, order + 1):
+        found = (rows.mapInArrow(_counting(keys_of(sizes[:]), parts), _PACKED).groupBy("part")
+                 .applyInArrow(save_runs(n), "part long, n long, tokens long, texts long, seen array<long>").collect())
+        sizes.append(_sizes(found, parts, "n"))
+        if n == 1:
+            texts, size = sum(r["texts"] for r in found), sum(r["tokens"] for r in found)
+        if n < order and sum(sizes[-1]) >= 1 << 32:
+            raise ValueError(f"more distinct runs of {n} words than 32-bit ids")
+    taken = [discounts(np.sum([r["seen"] for r in found] or [[0] * 4], axis=0))]
+
+    def sides(n: int, own: np.ndarray, bounds: np.ndarray):
+        """Hand on what runs of n words say of the runs they consist of.
+
+        Per context: how often it goes on, and how many of its runs are seen once, twice and more
+        often. Per ending: in how many runs it is one. The longest runs are seen as often as they
+        were counted, shorter ones as often as they are endings.
+        """
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            table = SortedTable(folder, f"runs{n}", sizes[n - 1])
+            for batch in batches:
+                for part in batch.column(0).to_pylist():
+                    if not own[part]:
+                        continue
+                    both = table.array("keys", part) * _GATHER
+                    counts = np.asarray(table.array("counts" if n == order else "ends", part))[:len(both)].astype(np.uint64)  # without the start marks
+                    context = np.column_stack((counts, *(np.minimum(counts, 3) == k for k in (1, 2, 3)), np.zeros(len(both)))).astype(np.uint64)
+                    ending = np.zeros((len(both), 5), np.uint64)
+                    ending[:, 4] = 1
+                    ids, sums = add_up(np.concatenate((both >> np.uint64(32), both & np.uint64(0xFFFFFFFF))), np.concatenate((context, ending)))
+                    yield from _in_parts(ids, sums, np.searchsorted(bounds, ids, "right") - 1)
+        return run
+
+    def save_sides(n: int, bounds: np.ndarray, minus: np.ndarray):
+        """Per run of n words: how often it is an ending, how often it goes on, and what discounting takes from that."""
+        def run(table: pa.Table) -> pa.Table:
+            part, ids, sums = _merge(table, 5)
+            at = (ids - np.uint64(bounds[part])).astype(np.int64)
+            length = bounds[part + 1] - bounds[part]
+            ends, goes_on, less = np.zeros(length, np.uint64), np.zeros(length, np.uint64), np.zeros(length, np.float32)
+            ends[at], goes_on[at], less[at] = sums[:, 4], sums[:, 0], sums[:, 1:4] @ minus[1:]
+            save(folder, f"runs{n}-ends-{part:05d}", narrow(ends))
+            save(folder, f"runs{n}-next-{part:05d}", narrow(goes_on))
+            save(folder, f"runs{n}-taken-{part:05d}", less)
+            kinds = np.bincount(np.minimum(ends, 3).astype(np.int64), minlength=4)[1:]
+            return pa.table({"seen": [_histogram(ends).tolist()], "kinds": [kinds.tolist()]})
+        return run
+
+    kinds = np.zeros(3)
+    for n in range(order, 1, -1):
+        bounds = np.cumsum([0, *sizes[n - 2]])
+        bounds[-1] += 1  # the start marks follow the last run
+        found = (spark.range(0, parts, 1, parts).mapInArrow(sides(n, np.array(sizes[n - 1]), bounds), _PACKED).groupBy("part")
+                 .applyInArrow(save_sides(n - 1, bounds, taken[0]), "seen array<long>, kinds array<long>").collect())
+        taken.insert(0, discounts(np.sum([r["seen"] for r in found] or [[0] * 4], axis=0)))
+        kinds = np.sum([r["kinds"] for r in found] or [[0] * 3], axis=0)
+    rest = float(kinds @ taken[0][1:]) / max(1, sum(sizes[1])) if found else 1.0
+    return NgramModel(folder, sizes, texts, size, taken, rest)
 
 
 class Scorer:
     """Log probabilities of tokens, read from the memory-mapped arrays."""
 
-    def __init__(self, model: PairModel):
+    def __init__(self, model: NgramModel):
         self.model = model
-        self.ids = _Ids(model.folder, model.word_sizes)
-        self.words = self.ids.table
-        self.contexts = SortedTable(model.folder, "words", [*model.word_sizes[:-1], model.word_sizes[-1] + 1])
-        self.pairs = SortedTable(model.folder, "pairs", model.pair_sizes)
+        self.ids = _Ids(model.folder, model.sizes)
+        self.runs = self.ids.tables
+        self.contexts = [SortedTable(model.folder, f"runs{n}", [*own[:-1], own[-1] + 1]) for n, own in enumerate(model.sizes[:-1], 1)]
 
     @staticmethod
     def _look_up(table: SortedTable, kind: str, places: np.ndarray) -> np.ndarray:
@@ -237,28 +270,26 @@ class Scorer:
         """Per token: its training count, base and model log10 probability; and the texts' bounds."""
         m = self.model
         hashes, first = tokens(words)
-        ids = self.ids(hashes)
-        count = self._look_up(self.words, "counts", ids)
+        ids = self.ids(hashes, first)
+        count = self._look_up(self.runs[0], "counts", ids[0])
         base = np.log10((count + 1) / (m.tokens + m.types + 1))
-        # Lower order: in how many different pairs a word comes second.
-        ends = self._look_up(self.words, "ends", ids)
-        lower = np.maximum(ends - m.word_discounts[np.minimum(ends, 3).astype(int)], 0) / max(1, sum(m.pair_sizes))
-        lower += m.word_rest / (m.types + 1)
-        context, keys = _pairs(ids, first, m.types)
-        before = np.append(0, count[:-1])
-        before[first[:-1]] = m.texts
-        taken = self._look_up(self.contexts, "taken", np.where(before > 0, context, -1))
-        share = np.where(before > 0, taken / np.maximum(before, 1), 1.0)
-        both = np.flatnonzero((context >= 0) & (ids >= 0))
-        both = both[np.argsort(keys[both])]
-        place = np.full(len(ids), -1, np.int64)
-        place[both] = self.pairs.find(keys[both])
-        pair = self._look_up(self.pairs, "counts", place)
-        higher = np.maximum(pair - m.pair_discounts[np.minimum(pair, 3).astype(int)], 0) / np.maximum(before, 1)
-        return count, base, np.log10(higher + share * lower), first
-
-
-def score(documents: DataFrame, model: PairModel, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+        # Single words: in how many different pairs a word comes second.
+        ends = self._look_up(self.runs[0], "ends", ids[0])
+        chance = np.maximum(ends - m.discounts[0][np.minimum(ends, 3).astype(int)], 0) / max(1, sum(m.sizes[1]))
+        chance += m.rest / (m.types + 1)
+        for n in range(2, len(m.sizes) + 1):
+            context = _joined(ids[n - 2], first, sum(m.sizes[n - 2]))[0]
+            if not m.tokens:
+                context[:] = -1
+            goes_on = self._look_up(self.contexts[n - 2], "next", context)
+            taken = self._look_up(self.contexts[n - 2], "taken", context)
+            seen = self._look_up(self.runs[n - 1], "counts" if n == len(m.sizes) else "ends", ids[n - 1])
+            own = np.maximum(seen - m.discounts[n - 1][np.minimum(seen, 3).astype(int)], 0)
+            chance = np.where(goes_on > 0, (own + taken * chance) / np.maximum(goes_on, 1), chance)
+        return count, base, np.log10(chance), first
+
+
+def score(documents: DataFrame, model: NgramModel, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """One row per input row with the log10 probabilities of its whole text.
 
     Columns: ``doc_id``, ``n_tokens`` (words and one end mark), ``n_known`` (tokens seen in

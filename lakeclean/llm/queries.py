@@ -74,10 +74,10 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
-    """Log probability of every document, under a model of six sevenths of them."""
+    """Log probability of every document, under a model of the word triples in six sevenths of them."""
     documents = table(spark, root, "documents")
     held_out = F.coalesce(fold("doc_id", 7) == 2, F.lit(False))
-    model = kneser_ney.fit(documents.where(~held_out))
+    model = kneser_ney.fit(documents.where(~held_out), order=3)
     return (kneser_ney.score(documents, model)
             .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                     F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score", "perplexity"))

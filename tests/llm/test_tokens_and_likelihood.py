@@ -65,6 +65,32 @@ def test_likelihood_follows_the_smoothing_formula(documents):
         assert row.score == pytest.approx(sum(math.log10(chance(a, w)) for a, w in zip([b"<s> ", *own], own, strict=False)))
 
 
+@pytest.mark.parametrize("order", [3, 4])
+def test_longer_contexts_follow_the_smoothing_formula(spark, order):
+    """Words after the same word, told apart by the words before it; made-up texts."""
+    texts = ["red cats drink milk", "red cats drink milk now", "big dogs drink water", "big dogs drink water now", "red cats sleep", "dogs drink", "", "cats"] * 2 + ["milk now"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    model = kneser_ney.fit(documents, order=order)
+    marked = [["<s>"] * (order - 1) + t.split() + ["</s>"] for t in texts]
+    seen = {order: Counter(tuple(t[i - order + 1:i + 1]) for t in marked for i in range(order - 1, len(t)))}
+    for n in range(order - 1, 0, -1):  # a shorter run counts once for each different word before it
+        seen[n] = Counter(run[1:] for run in seen[n + 1])
+    less = {n: kneser_ney.discounts([Counter(own.values())[k] for k in (1, 2, 3, 4)]) for n, own in seen.items()}
+
+    def chance(run: tuple) -> float:
+        n, own = len(run), seen[len(run)]
+        after = {r: c for r, c in own.items() if r[:-1] == run[:-1]}
+        lower = chance(run[1:]) if n > 1 else 1 / (len(own) + 1)
+        if not after:
+            return lower
+        return (max(own[run] - less[n][min(own[run], 3)], 0) + sum(less[n][min(c, 3)] for c in after.values()) * lower) / sum(after.values())
+
+    asked = [*texts, "red dogs drink milk", "cats unseen drink water"]
+    for row in kneser_ney.score(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), model).collect():
+        own = ["<s>"] * (order - 1) + asked[row.doc_id].split() + ["</s>"]
+        assert row.score == pytest.approx(sum(math.log10(chance(tuple(own[i - order + 1:i + 1]))) for i in range(order - 1, len(own))), rel=1e-5)
+
+
 def test_a_model_of_nothing_still_scores(documents):
     model = kneser_ney.fit(documents.where("false"))
     rows = kneser_ney.score(documents, model).collect()
