@@ -2,11 +2,12 @@
 
 Writers hide insults behind look-alike symbols, repeated letters and spaces. Every suspect
 token is treated as the output of a noisy channel: each symbol may stand for several
-letters, or for none, and a run of one letter for one or two of them. These choices form a
+letters, or for none, and a run of one letter for one or two of them. Suspect are tokens with
+symbols or doubled letters, unless they are common words of the corpus. These choices form a
 lattice; the Viterbi algorithm finds the path through it that is likeliest under a letter
 trigram model counted over all texts. A linear classifier then scores the restored words.
 
-The letter model has a fixed size. The classifier is fitted on a bounded sample,
+The letter model has a fixed size, and there are at most ``1 / COMMON_SHARE`` common words. The classifier is fitted on a bounded sample,
 ``sample_documents`` texts per label, and keeps at most ``max_features`` features.
 """
 
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 
 from lakeclean.llm.samples import stratified
 from lakeclean.llm.words import LOWER_ASCII, text_bytes
+from lakeclean.session import written
 
 # Letters that a symbol may stand for.
 LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
@@ -33,8 +36,11 @@ _SIZE = 27
 _PLACE = np.zeros(256, np.int64)
 _PLACE[ord("a"):ord("z") + 1] = np.arange(1, _SIZE)
 _SPACED = re.compile(r"(?<!\w)[a-z0-9@$!|](?:[ ._*-][a-z0-9@$!|]){2,}(?!\w)")
-_REPEATED = re.compile(r"([a-z])\1\1")
-_CLOSING, _OPENING = ".,;:?!\"')]}>#%&*$~_-", "\"'[{<#%&*~_-."
+_DOUBLED, _REPEATED = re.compile(r"([a-z])\1"), re.compile(r"([a-z])\1\1")
+# Marks around words. At the end, "!" and "$" may also stand for letters.
+_CLOSING, _OPENING = ".,;:?\"')]}>#%&*~_-", "\"'[{<#%&*~_-."
+COMMON_SHARE, COMMON_LEAST = 1e-5, 20
+_HELD_WORDS = 500_000
 
 
 def letter_model(documents: DataFrame, text: str = "text") -> np.ndarray:
@@ -61,8 +67,36 @@ def letter_model(documents: DataFrame, text: str = "text") -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True))
 
 
-def lattice(token: str) -> list[list[tuple[str, float]]]:
-    """What each part of a token may stand for, with the cost of each choice."""
+def common_words(documents: DataFrame, text: str = "text") -> frozenset[str]:
+    """Words of plain letters that make up at least ``COMMON_SHARE`` of all words of all rows."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> pa.RecordBatch:
+            plain = Counter({None: held.total()})  # NULL stands for all words
+            for token, n in held.items():
+                if (word := token.rstrip(_CLOSING + "!").lstrip(_OPENING)).isalpha():
+                    plain[word] += n
+            return pa.record_batch({"word": pa.array(plain.keys(), pa.string()), "n": pa.array(plain.values(), pa.int64())})
+
+        held: Counter = Counter()
+        for batch in batches:
+            for value in batch.column(0):
+                held.update((value.as_py() or "").lower().split())
+                if len(held) > _HELD_WORDS:
+                    yield rows()
+                    held.clear()
+        yield rows()
+
+    counts = written(documents.select(F.col(text)).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+                     .where(F.col("word").isNull() | (F.col("n") >= COMMON_LEAST)), "word-counts")
+    total = counts.where("word is null").agg(F.sum("n")).first()[0] or 0
+    return frozenset(r["word"] for r in counts.where(F.col("word").isNotNull() & (F.col("n") >= COMMON_SHARE * total)).collect())
+
+
+def lattice(token: str, doubled: bool = False) -> list[list[tuple[str, float]]]:
+    """What each part of a token may stand for, with the cost of each choice.
+
+    ``doubled``: two equal symbols in a row stand for two letters only.
+    """
     parts: list[list[tuple[str, float]]] = []
     plain = unicodedata.normalize("NFD", token.lower())
     for run in re.finditer(r"(.)\1*", plain, re.DOTALL):
@@ -73,14 +107,16 @@ def lattice(token: str) -> list[list[tuple[str, float]]]:
         else:
             choices = [("", DROP_COST if letters else 0.0)]
             choices += [(x * k, 0.0) for x in letters for k in range(1, min(n, 2) + 1)]
+        if doubled and n == 2 and letters:
+            choices = [(x * 2, 0.0) for x in letters]
         parts.append(choices)
     return parts
 
 
-def decode(token: str, model: np.ndarray) -> str:
+def decode(token: str, model: np.ndarray, doubled: bool = False) -> str:
     """The likeliest word behind a token: Viterbi over its lattice, two letters of memory."""
     best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
-    for choices in lattice(token):
+    for choices in lattice(token, doubled):
         step: dict[tuple[int, int], tuple[float, str]] = {}
         for (a, b), (score, word) in best.items():
             for letters, cost in choices:
@@ -100,31 +136,42 @@ class Restorer:
     """Restores the words of texts, remembering up to ``room`` decoded tokens."""
 
     model: np.ndarray
+    common: frozenset[str] = frozenset()
     room: int = 100_000
-    known: dict[str, str] = field(default_factory=dict)
-
-    def word(self, token: str) -> str:
-        """The token without marks around it; decoded if it still holds more than plain letters."""
-        plain = token.rstrip(_CLOSING).lstrip(_OPENING)
-        if plain.isalpha() and not _REPEATED.search(plain):
-            return plain
-        if not any("a" <= c <= "z" for c in plain):
-            return ""
-        word = self.known.get(plain)
-        if word is None:
+    known: dict[str, frozenset[str]] = field(default_factory=dict)
+
+    def readings(self, token: str) -> frozenset[str]:
+        """The words that a token may stand for; itself without marks if nothing is suspect."""
+        found = self.known.get(token)
+        if found is None:
             if len(self.known) >= self.room:
                 self.known.clear()
-            word = self.known[plain] = decode(plain, self.model)
-        return word
+            found = self.known[token] = frozenset(self._read(token))
+        return found
+
+    def _read(self, token: str) -> set[str]:
+        whole = token.rstrip(_CLOSING).lstrip(_OPENING)
+        plain = whole.rstrip(_CLOSING + "!")
+        if plain.isalpha() and (plain in self.common or plain == whole and not _DOUBLED.search(plain)):
+            return {plain}
+        if not any("a" <= c <= "z" for c in whole) and (not any(c in LOOK_ALIKES for c in whole) or any(c.isdigit() for c in whole)):
+            return set()  # numbers and mere marks
+        found = {decode(whole, self.model), decode(whole, self.model, doubled=True)}
+        # What is left without marks at the end, as they may be only that.
+        for core in {plain, whole.rstrip(_CLOSING + "!$")} - {whole}:
+            if core.isalpha() and not _REPEATED.search(core):
+                found.add(core)
+            elif any("a" <= c <= "z" for c in core):
+                found |= {decode(core, self.model), decode(core, self.model, doubled=True)}
+        return found
 
     def words(self, text: str | None) -> set[str]:
         """Distinct restored words of a whole text, lower-case."""
         if not text:
             return set()
         text = text.lower()
-        found = {self.word(token) for token in set(text.split())}
-        found.update(self.word(re.sub(r"[ ._*-]", "", run[0])) for run in _SPACED.finditer(text))
-        return found - {""}
+        tokens = {*text.split(), *(re.sub(r"[ ._*-]", "", run[0]) for run in _SPACED.finditer(text))}
+        return set().union(*map(self.readings, tokens)) - {""}
 
 
 def features(words: set[str]) -> set[str]:
@@ -138,6 +185,7 @@ class ToxicityModel:
     weights: dict[str, float]
     slope: float
     offset: float
+    common: frozenset[str] = frozenset()
 
     def evidence(self, found: set[str]) -> float:
         return sum(self.weights[f] for f in found if f in self.weights)
@@ -163,19 +211,19 @@ def fit(documents: DataFrame, labels: DataFrame, text: str = "text", doc_id: str
         sample_documents: int = 3000, max_features: int = 5000) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id`` and ``toxic`` 0 or 1); rows with NULLs teach nothing.
 
-    The letter model covers all of ``documents``, labelled or not.
+    The letter model and the common words cover all of ``documents``, labelled or not.
     """
-    letters = letter_model(documents, text)
+    letters, common = letter_model(documents, text), common_words(documents, text)
     known = labels.select(F.col(doc_id).alias("_id"), F.col(toxic).cast("int").alias("toxic"))
     known = known.where(F.col("_id").isNotNull() & F.col("toxic").isin(0, 1))
     share = known.agg(F.avg("toxic")).first()[0]
     if share is None:
-        return ToxicityModel(letters, {}, 0.0, -20.0)
+        return ToxicityModel(letters, {}, 0.0, -20.0, common)
     sample = (documents.join(F.broadcast(stratified(known, "toxic", "_id", sample_documents)), F.col(doc_id) == F.col("_id"))
               .select(F.col(text).alias("text"), "toxic").dropDuplicates())
 
     def list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restorer = Restorer(letters)
+        restorer = Restorer(letters, common)
         for batch in batches:
             found = [sorted(features(restorer.words(t.as_py()))) for t in batch.column(0)]
             yield pa.record_batch({"toxic": batch.column(1), "found": pa.array(found, pa.list_(pa.string()))})
@@ -193,7 +241,7 @@ def fit(documents: DataFrame, labels: DataFrame, text: str = "text", doc_id: str
               .orderBy(F.desc("surprise"), "feature").limit(max_features)
               .select("feature", F.log(a / b).alias("weight")))
     weights = {r["feature"]: r["weight"] for r in chosen.collect()}
-    model = ToxicityModel(letters, weights, 1.0, 0.0)
+    model = ToxicityModel(letters, weights, 1.0, 0.0, common)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -217,7 +265,7 @@ def score(documents: DataFrame, model: ToxicityModel, text: str = "text", doc_id
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        restorer = Restorer(own.letters)
+        restorer = Restorer(own.letters, own.common)
         for batch in batches:
             found = [features(restorer.words(t.as_py())) & own.weights.keys() for t in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array([own.score(own.evidence(f)) for f in found], pa.float64()),

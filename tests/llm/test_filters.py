@@ -48,6 +48,18 @@ def test_disguised_insults_are_restored(spark, insult_model):
     assert all(found[len(hidden) + i] < 0.5 for i in range(len(clean))), found
 
 
+def test_doubled_letters_and_symbols_at_the_end_are_restored(spark, insult_model):
+    hidden = ["you bloorgnat", "bblorgnat", "blorgnatt!", "you blorgna+", "8|0rgn@+"]
+    clean = ["three gardens stood near 455 houses!", "$5 (10) 97%", "!!! $$ @"]
+    asked = spark.createDataFrame(list(enumerate(hidden + clean)), "doc_id long, text string")
+    found = {r.doc_id: r.score >= 0.5 for r in toxicity.score(asked, insult_model).collect()}
+    assert found == {i: i < len(hidden) for i in found}
+    usual = spark.createDataFrame([("as grass and glass pass a class has mass assets " * 50,)], "text string")
+    restorer = toxicity.Restorer(toxicity.letter_model(usual), insult_model.common)
+    assert all("ass" in restorer.words(t) for t in ("a$$", "@$$", "a$$!"))
+    assert restorer.words("three 455") == {"three"}
+
+
 def test_decoding_finds_the_best_path(insult_model):
     """The Viterbi result equals the best of all paths through the lattice."""
     letters = insult_model.letters
