@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeclean.llm import (byte_bpe, decontamination, exact_dedup, kneser_ney, language_id, simhash,
-                           substring_dedup, toxicity)
+from lakeclean.llm import (balanced_shards, byte_bpe, decontamination, exact_dedup, kneser_ney, language_id, ranked_search,
+                           simhash, substring_dedup, toxicity)
 from lakeclean.llm.samples import fold
 
 
@@ -81,3 +81,16 @@ def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
     return (kneser_ney.score(documents, model)
             .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                     F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score", "perplexity"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item, to see what the corpus says about it."""
+    found = ranked_search.search(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    return found.withColumnRenamed("query_id", "item_id")
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's shard among 16 of near equal size, and its place there."""
+    found = balanced_shards.balance(table(spark, root, "documents"), 16)
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"), "words")

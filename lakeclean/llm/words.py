@@ -8,7 +8,7 @@ depends on the block size and the longest single text only.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -21,6 +21,11 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER_ASCII = np.arange(256, dtype=np.uint8)
 LOWER_ASCII[ord("A"):ord("Z") + 1] += 32
+# Every ASCII character but letters and digits stands between terms.
+BETWEEN_TERMS = np.ones(256, bool)
+for _low, _high in (b"09", b"AZ", b"az"):
+    BETWEEN_TERMS[_low:_high + 1] = False
+BETWEEN_TERMS[0x80:] = False
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -99,14 +104,18 @@ def split(data: np.ndarray, bounds: np.ndarray, gaps: np.ndarray = _SPACE) -> Wo
     return Words(data, starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, bounds))
 
 
-def blocks(batch: pa.RecordBatch, text: str, size: int = BLOCK_BYTES,
-           lower: bool = False, gaps: np.ndarray = _SPACE) -> Iterator[tuple[pa.RecordBatch, Words]]:
-    """Slices of a batch with about ``size`` bytes of text each (one text at least)."""
+def blocks(batch: pa.RecordBatch, text: str, size: int = BLOCK_BYTES, lower: bool = False, gaps: np.ndarray = _SPACE,
+           prepare: Callable[[np.ndarray], np.ndarray] | None = None) -> Iterator[tuple[pa.RecordBatch, Words]]:
+    """Slices of a batch with about ``size`` bytes of text each (one text at least).
+
+    ``prepare`` may replace bytes before words are looked for.
+    """
     data, bounds = text_bytes(batch.column(batch.schema.get_field_index(text)))
     at = 0
     while at < batch.num_rows:
         to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + size, "right")) - 1)
         part = data[bounds[at]:bounds[to]]
+        part = part if prepare is None else prepare(part)
         yield batch.slice(at, to - at), split(LOWER_ASCII[part] if lower else part, bounds[at:to + 1] - bounds[at], gaps)
         at = to
 
@@ -122,3 +131,9 @@ def sums_by_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sum of the words' values for each text, 0 for a text without words."""
     sums = np.concatenate((np.zeros(1), np.cumsum(values, dtype=np.float64)))
     return sums[first[1:]] - sums[first[:-1]]
+
+
+def as_strings(words: Words, gaps: np.ndarray = _SPACE) -> pa.Array:
+    """All words as one Arrow text column. ``gaps``: the byte values that they were split at."""
+    offsets = np.append(0, np.cumsum(words.ends - words.starts))
+    return pa.LargeStringArray.from_buffers(len(words.starts), pa.py_buffer(offsets), pa.py_buffer(words.data[~gaps[words.data]]))
