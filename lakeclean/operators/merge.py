@@ -1,9 +1,7 @@
 """Upserts into Parquet tables: merge a batch into a stored table, latest version winning.
 
-Spark cannot overwrite a Parquet folder it is reading from. The merged result is therefore
-checkpointed (written to the shared checkpoint folder, lineage cut) before it replaces the
-stored table; a lost executor then re-reads the checkpoint instead of the table being
-replaced.
+The merged rows are written beside the stored ones and replace them as a whole, so a job that
+dies leaves the old table or the new one (``lakeclean.sources.changes``).
 """
 
 from __future__ import annotations
@@ -14,14 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeclean.operators.history import latest_per_key
-from lakeclean.sources.files import overwrite_partitions, read_parquet, write_table
+from lakeclean.sources.changes import Change, Folder
+from lakeclean.sources.files import read_parquet, write_table
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked of the file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    """Whether a table is stored at ``path``. A first write that died leaves files without a table."""
+    return any("=" in n or n == "_SUCCESS" or n.endswith(".parquet") for n in Folder(spark, path).names())
 
 
 def merge_latest(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: Sequence[Column],
@@ -43,11 +40,13 @@ def merge_latest(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str]
 def upsert_parquet(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str], order: Sequence[Column],
                    combine: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Merge ``batch`` into the Parquet table at ``path`` (created when absent); return it."""
-    stored = read_parquet(spark, path) if path_exists(spark, path) else None
-    merged = merge_latest(stored, batch, keys, order, combine)
-    if stored is not None:
-        merged = merged.checkpoint()
-    write_table(merged, path)
+    if not path_exists(spark, path):
+        write_table(merge_latest(None, batch, keys, order, combine), path)
+        return read_parquet(spark, path)
+    change = Change(spark, path)
+    old = [n for n in change.table.names() if n.endswith(".parquet")]
+    merge_latest(read_parquet(spark, path), batch, keys, order, combine).write.parquet(change.new)
+    change.apply(old, change.written())
     return read_parquet(spark, path)
 
 
@@ -73,30 +72,24 @@ def upsert_partitioned_parquet(spark: SparkSession, batch: DataFrame, path: str,
     ``merge(stored, batch)`` returns one row per key from the stored rows (``None`` when the
     table does not exist yet) and the batch, for example ``merge_latest`` with an ordering.
 
-    Stored rows of those partitions are read by partition pruning, merged with the batch,
-    checkpointed and written back with dynamic partition overwrite; every other partition
-    is neither read nor written, so a daily batch costs a few partitions, not the table.
+    Stored rows of those partitions are read by partition pruning, merged with the batch and
+    written beside them, and then replace them; every other partition is neither read nor
+    written, so a daily batch costs a few partitions, not the table. A partition that loses all
+    its rows goes.
     """
     if not path_exists(spark, path):
         write_table(merge(None, batch), path, partition_by=[partition_col])
         return read_parquet(spark, path)
+    change = Change(spark, path)
     stored = read_parquet(spark, path)
     touched = touched_partitions(stored, batch, keys, partition_col)
     if not touched:
         return stored
-    nulls = any(v is None for v in touched)
-    values = [v for v in touched if v is not None]
-    cond = F.col(partition_col).isin(values) if values else F.lit(False)
-    if nulls:
-        cond = cond | F.col(partition_col).isNull()
-    merged = merge(stored.where(cond), batch).checkpoint()
-    present = {r[0] for r in merged.select(partition_col).distinct().collect()}
-    if present:
-        overwrite_partitions(merged, path, [partition_col])
+    cond = F.col(partition_col).isin([v for v in touched if v is not None])
+    if None in touched:
+        cond = F.coalesce(cond, F.lit(False)) | F.col(partition_col).isNull()
+    merge(stored.where(cond), batch).write.partitionBy(partition_col).parquet(change.new)
     names = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    for value in set(touched) - present:
-        # Dynamic overwrite cannot empty a partition, so one that lost all its rows is
-        # replaced by an empty file. No other partition is touched.
-        folder = names.getPartitionPathString(partition_col, None if value is None else str(value))
-        write_table(merged.limit(0).drop(partition_col), f"{path.rstrip('/')}/{folder}")
+    folders = {names.getPartitionPathString(partition_col, None if v is None else str(v)) for v in touched}
+    change.apply(sorted(folders & set(change.table.names())), change.written(partitioned=True))
     return read_parquet(spark, path)

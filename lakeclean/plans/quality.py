@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeclean.functions import clean_text, parse_date, utc_date, utc_midnight_seconds, year_month
+from lakeclean.operators.compare import table_diff
+from lakeclean.plans import sales
 from lakeclean.plans.model import SalesModel
 from lakeclean.plans.sql_common import WS, txt, with_views
 from lakeclean.plans.sales import RAW_COLUMNS
@@ -215,6 +217,38 @@ def landing_file_audit(spark: SparkSession, root: str) -> DataFrame:
     return landing_decisions(SalesModel(spark, root).landing_files)
 
 
+def follow_up_rejects(tagged: DataFrame) -> DataFrame:
+    """What became of every order line that was rejected at least once.
+
+    ``tagged`` holds all landed rows as ``sales.tag_sales`` returns them. Rows belong to one line if their raw order id and
+    line number are equal once trimmed, blank as NULL; NULL equals NULL. ``repaired_at`` is when the first valid copy
+    landed after the first rejected one; ``missing`` tells that no valid copy ever did. Valid copies are
+    reduced to their distinct landing times first, so a key with very many rows stays small.
+    """
+    keyed = tagged.select(clean_text("raw_order_id").alias("order_id"), clean_text("raw_line_number").alias("line_number"), "landed_at", "passed", "reject_reasons")
+    keys = ["order_id", "line_number"]
+    failed = [F.max(F.array_contains("reject_reasons", rule)).alias(rule) for rule in sales.RULE_NAMES]
+    rejected = keyed.where(~F.col("passed")).groupBy(*keys).agg(F.count("*").alias("rejected_rows"), F.min("landed_at").alias("first_rejected_at"), *failed)
+    reasons = F.filter(F.array(*[F.when(F.col(rule), F.lit(rule)) for rule in sales.RULE_NAMES]), lambda r: r.isNotNull())
+    valid = keyed.where("passed").select(*[F.col(k).alias(f"valid_{k}") for k in keys], F.col("landed_at").alias("valid_at")).distinct()
+    same = [F.col(k).eqNullSafe(F.col(f"valid_{k}")) for k in keys]
+    found = (valid.join(rejected.select(*keys, "first_rejected_at"), same).groupBy(*[f"valid_{k}" for k in keys])
+             .agg(F.min(F.when(F.col("valid_at") > F.col("first_rejected_at"), F.col("valid_at"))).alias("repaired_at"), F.lit(True).alias("found")))
+    return rejected.join(found, same, "left").select(*keys, "rejected_rows", reasons.alias("reject_reasons"), "first_rejected_at", "repaired_at",
+                                                      F.col("found").isNull().alias("missing"))
+
+
+def sales_reject_followup(spark: SparkSession, root: str) -> DataFrame:
+    return follow_up_rejects(SalesModel(spark, root).tagged_sales)
+
+
+def silver_table_diff(spark: SparkSession, root: str) -> DataFrame:
+    """What the merged sales lines hold otherwise than the valid copies landed before July 2024."""
+    model = SalesModel(spark, root)
+    before = model.clean_sales.where(F.unix_seconds("landed_at") < utc_midnight_seconds(F.lit("2024-07-01").cast("date")))
+    return table_diff(before, model.lines.select(*sales.CLEAN_COLUMNS))
+
+
 # ---- reference SQL (DuckDB), used by the tests -------------------------------------------
 
 REJECT_REASON_COUNTS_SQL = with_views("""
@@ -313,3 +347,22 @@ SELECT path, decision, CASE WHEN decision = 'ingested' THEN seg[1] || '/' || seg
               WHEN len(string_split(path, '/')) > 2 THEN 'subfolder'
               WHEN NOT ends_with(string_split(path, '/')[-1], '.csv') THEN 'not_csv' ELSE 'ingested' END AS decision
   FROM landing_files)"""
+
+
+SALES_REJECT_FOLLOWUP_SQL = with_views(f"""
+SELECT k.order_id, k.line_number, k.rejected_rows, list_filter(k.rules, lambda x: x IS NOT NULL) AS reject_reasons, k.first_rejected_at,
+       min(CASE WHEN c.landed_at > k.first_rejected_at THEN c.landed_at END) AS repaired_at, count(c.landed_at) = 0 AS missing
+FROM rejected k LEFT JOIN keyed c ON len(c.reject_reasons) = 0 AND c.o IS NOT DISTINCT FROM k.order_id AND c.l IS NOT DISTINCT FROM k.line_number
+GROUP BY ALL""", more=f"""
+keyed AS (SELECT {txt('raw_order_id')} AS o, {txt('raw_line_number')} AS l, landed_at, reject_reasons FROM sales_tagged),
+rejected AS (SELECT o AS order_id, l AS line_number, count(*) AS rejected_rows, min(landed_at) AS first_rejected_at,
+  [{', '.join(f"CASE WHEN bool_or(list_contains(reject_reasons, '{rule}')) THEN '{rule}' END" for rule in sales.RULE_NAMES)}] AS rules
+  FROM keyed WHERE len(reject_reasons) > 0 GROUP BY 1, 2)""")
+
+SILVER_TABLE_DIFF_SQL = with_views("""
+SELECT * FROM (
+  SELECT order_id, line_number, customer_id, product_number, order_date, ship_date, quantity, unit_price, amount, channel, source_file, landed_at,
+         count(*) FILTER (side = 0) AS copies_before, count(*) FILTER (side = 1) AS copies_after
+  FROM (SELECT *, 0 AS side FROM clean_sales WHERE epoch(landed_at) < epoch(TIMESTAMP '2024-07-01')
+        UNION ALL BY NAME SELECT * EXCLUDE (versions), 1 AS side FROM lines) GROUP BY ALL)
+WHERE copies_before <> copies_after""")

@@ -172,6 +172,6 @@ ALL_VIEWS = ",".join([PRODUCTS_VIEW, CATEGORIES_VIEW, CUSTOMERS_VIEW, DEMOGRAPHI
                       SALES_VIEW, LOOKUPS_VIEW])
 
 
-def with_views(select: str) -> str:
-    """A complete statement: every cleaned view as a CTE, then ``select``."""
-    return f"WITH {ALL_VIEWS}\n{select}"
+def with_views(select: str, more: str = "") -> str:
+    """A complete statement: every cleaned view as a CTE, those of ``more``, then ``select``."""
+    return f"WITH {ALL_VIEWS}{more and ','}{more}\n{select}"
