@@ -60,6 +60,34 @@ def test_doubled_letters_and_symbols_at_the_end_are_restored(spark, insult_model
     assert restorer.words("three 455") == {"three"}
 
 
+def test_spacing_and_letters_of_other_alphabets_are_restored(spark, insult_model):
+    hidden = ["y o u b l o r g n a t", "blor gnat", "b  l  o  r  g  n  a  t", "bl\u043ergnat", "b.l.o.r.g.n.a.t"]
+    clean = ["blor", "gnat blor", "a b c d", "\u0434\u043e\u043c \u0438 \u0441\u0430\u0434"]
+    asked = spark.createDataFrame(list(enumerate(hidden + clean)), "doc_id long, text string")
+    found = {r.doc_id: r.score >= 0.5 for r in toxicity.score(asked, insult_model).collect()}
+    assert found == {i: i < len(hidden) for i in found}
+    assert toxicity.decode("t h e g a r d e n", insult_model.letters) == "the garden"
+
+
+def test_skipped_tokens_hold_no_telling_feature(insult_model):
+    """Looking at a token's first letters finds the same features as decoding every token."""
+    rng = random.Random(7)
+    restorer = toxicity.Restorer(insult_model.letters, insult_model.common)
+    weights = insult_model.weights | {"ass": 1.0, "noon-": 1.0, "élan": 1.0, "b": 1.0}
+    find = toxicity.Finder(restorer, weights)
+    for _ in range(3000):
+        token = "".join(rng.choice("aasslnnoobrgé'!$0@4.") for _ in range(rng.randrange(1, 9)))
+        assert find._telling(token) == toxicity.features(set(restorer.readings(token)) - {""}) & weights.keys(), token
+
+
+def test_without_labelled_texts_nothing_is_toxic_and_columns_may_clash(spark):
+    documents = spark.createDataFrame([(1, "you there", 1, 5), (2, None, 0, 6)], "doc_id long, text string, toxic int, _id int")
+    for labels in ([(77, 1), (78, 0)], []):
+        model = toxicity.fit(documents, spark.createDataFrame(labels, "doc_id long, toxic int"))
+        assert all(r.score < 0.5 for r in toxicity.score(documents, model).collect())
+    assert toxicity.score(documents.limit(0), toxicity.fit(documents.limit(0), documents.limit(0))).count() == 0
+
+
 def test_decoding_finds_the_best_path(insult_model):
     """The Viterbi result equals the best of all paths through the lattice."""
     letters = insult_model.letters
@@ -143,3 +171,9 @@ def test_sparse_sites_are_drawn_to_the_overall_mean(spark):
     assert found[11].path_quality > found[401].path_quality > found[201].path_quality
     assert np.mean([found[i].predicted == int("!!" not in t) for i, t, *_ in rows[:300]]) > 0.95
     assert all(r.score is not None for r in site_quality.score(documents, site_quality.fit(documents, labels.limit(0))).collect())
+
+
+def test_very_short_items_must_stand_alone(spark):
+    pairs = [("Yes", "He said yes and left the long meeting"), ("What is it", "They asked what is it that walks there"),
+             ("What is it?", "A noise. What is it? Nobody knew"), ("Define entropy", "3. Define entropy."), ("No", "No."), ("Spell it", "Task\nspell it\nnow")]
+    assert found_items(spark, pairs) == {(2, 2, False), (2, 1, False), (3, 3, False), (5, 5, False)}
