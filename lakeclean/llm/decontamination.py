@@ -22,13 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeclean.llm.shared_arrays import SortedTable, add_up, save
+from lakeclean.llm.shared_arrays import PACKED, SortedTable, add_up, in_parts, merge_parts, part_of, save
 from lakeclean.llm.words import BETWEEN_TERMS, LOWER_ASCII, Words, blocks, slice_hashes
 from lakeclean.session import work_path, written
 
 WINDOW = 13
 SHORTEST_PATTERN = 5
-_HELD_WORDS = 2_000_000
+_HELD_WORDS, _BLOCK_BYTES = 1_000_000, 1 << 19
 # Units of measure, time and money that may follow a number.
 UNITS = ("mm cm m km in inch inches ft foot feet yd yards mi mile miles mg g kg lb lbs oz ounces pounds t tons ml cl l "
          "liters litres gallons s sec seconds min minutes h hour hours day days week weeks month months year years "
@@ -94,22 +94,29 @@ def store_set(hashes: DataFrame, name: str) -> StoredSet:
 
 def find_names(texts: DataFrame) -> StoredSet:
     """Words of the column ``text`` that are written with a capital more often than without."""
-    def rows(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"hash": pa.array(keys.view(np.int64)), "excess": pa.array(counts)})
+    spark = texts.sparkSession
+    folder, parts = work_path(spark, "names"), int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        # Capitals count 1 and others -1; as unsigned numbers they still add up to the right sum.
+        keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
         for batch in batches:
-            for _, words in blocks(batch, "text", gaps=BETWEEN_TERMS):
-                own = add_up(_lower(words), np.where(_capital(words), 1, -1))
+            for _, words in blocks(batch, "text", _BLOCK_BYTES, gaps=BETWEEN_TERMS):
+                own = add_up(_lower(words), np.where(_capital(words), 1, -1).astype(np.int64).view(np.uint64))
                 keys, counts = add_up(np.concatenate((keys, own[0])), np.concatenate((counts, own[1])))
                 if len(keys) > _HELD_WORDS:
-                    yield rows(keys, counts)
+                    yield from in_parts(keys, counts, part_of(keys, parts))
                     keys, counts = keys[:0], counts[:0]
-        yield rows(keys, counts)
+        yield from in_parts(keys, counts, part_of(keys, parts))
 
-    counts = texts.mapInArrow(count, "hash long, excess long").groupBy("hash").agg(F.sum("excess").alias("excess"))
-    return store_set(counts.where("excess > 0"), "names")
+    def store(table: pa.Table) -> pa.Table:
+        part, keys, counts = merge_parts(table)
+        keys = keys[counts.view(np.int64) > 0]
+        save(folder, f"set-keys-{part:05d}", keys)
+        return pa.table({"part": pa.array([part], pa.int32()), "n": pa.array([len(keys)], pa.int64())})
+
+    sizes = {r["part"]: r["n"] for r in texts.mapInArrow(count, PACKED).groupBy("part").applyInArrow(store, "part int, n long").collect()}
+    return StoredSet(folder, [sizes.get(i, 0) for i in range(parts)])
 
 
 def openings(words: Words) -> np.ndarray:
@@ -153,7 +160,7 @@ def _windows(names: StoredSet, lengths: list[tuple[bool, int]] | None, known: Ca
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, words in blocks(batch, "text", gaps=BETWEEN_TERMS):
+            for rows, words in blocks(batch, "text", _BLOCK_BYTES, gaps=BETWEEN_TERMS):
                 lower = _lower(words)
                 values, start, end, first = template(words, lower, names)
                 filled = np.concatenate(([0], np.cumsum(values <= _UNIT)))

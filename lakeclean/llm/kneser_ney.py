@@ -22,14 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeclean.llm.shared_arrays import SortedTable, add_up, narrow, pack, part_of, save, unpack
+from lakeclean.llm.shared_arrays import PACKED, SortedTable, add_up, in_parts, merge_parts, narrow, part_of, save
 from lakeclean.llm.words import Words, blocks, sums_by_text
 from lakeclean.session import work_path
 
 END = np.uint64(0x2545F4914F6CDD1D)  # stands for the end mark among word hashes
 _SPREAD, _GATHER = np.uint64(0x9E3779B97F4A7C15), np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _FLUSH = 4_000_000
-_PACKED = "part int, keys binary, counts binary"
 
 
 def tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -42,14 +41,6 @@ def tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return out, first
 
 
-def _in_parts(keys: np.ndarray, counts: np.ndarray, parts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Sorted counts as one packed row for each part."""
-    cuts = np.flatnonzero(np.append(True, parts[1:] != parts[:-1])) if len(keys) else np.zeros(0, int)
-    for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(keys)], strict=False):
-        yield pa.record_batch({"part": pa.array([int(parts[a])], pa.int32()), "keys": pa.array([pack(keys[a:b])], pa.binary()),
-                               "counts": pa.array([pack(counts[a:b].T.ravel())], pa.binary())})
-
-
 def _counting(keys_of: Callable[[], Callable[[Words], np.ndarray]], parts: int):
     """Count the keys of all texts of a task, handing on what has been added up now and then."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,22 +54,14 @@ def _counting(keys_of: Callable[[], Callable[[Words], np.ndarray]], parts: int):
                     held = [add_up(*map(np.concatenate, zip(*held, strict=True)))]
                     size = len(held[0][0])
                     if size > _FLUSH // 2:
-                        yield from _in_parts(*held[0], part_of(held[0][0], parts))
+                        yield from in_parts(*held[0], part_of(held[0][0], parts))
                         held, size = [], 0
         if held:
             keys, counts = add_up(*map(np.concatenate, zip(*held, strict=True)))
-            yield from _in_parts(keys, counts, part_of(keys, parts))
+            yield from in_parts(keys, counts, part_of(keys, parts))
     return run
 
 
-def _merge(table: pa.Table, columns: int = 1) -> tuple[int, np.ndarray, np.ndarray]:
-    """Add up the packed counts of one part."""
-    keys = [unpack(x.as_py(), np.uint64) for x in table["keys"]]
-    counts = [unpack(x.as_py(), np.uint64).reshape(columns, -1).T for x in table["counts"]]
-    keys, counts = add_up(np.concatenate(keys), np.concatenate(counts))
-    return table["part"][0].as_py(), keys, counts if columns > 1 else counts[:, 0]
-
-
 def _histogram(counts: np.ndarray) -> np.ndarray:
     """How many values are 1, 2, 3 and 4."""
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
@@ -181,7 +164,7 @@ def fit(training: DataFrame, text: str = "text", folder: str | None = None, part
 
     def save_runs(n: int):
         def run(table: pa.Table) -> pa.Table:
-            part, keys, counts = _merge(table)
+            part, keys, counts = merge_parts(table)
             save(folder, f"runs{n}-keys-{part:05d}", keys)
             save(folder, f"runs{n}-counts-{part:05d}", narrow(counts))
             ends = int(counts[keys == END].sum()) if n == 1 else 0
@@ -190,7 +173,7 @@ def fit(training: DataFrame, text: str = "text", folder: str | None = None, part
         return run
 
     for n in range(1, order + 1):
-        found = (rows.mapInArrow(_counting(keys_of(sizes[:]), parts), _PACKED).groupBy("part")
+        found = (rows.mapInArrow(_counting(keys_of(sizes[:]), parts), PACKED).groupBy("part")
                  .applyInArrow(save_runs(n), "part long, n long, tokens long, texts long, seen array<long>").collect())
         sizes.append(_sizes(found, parts, "n"))
         if n == 1:
@@ -218,13 +201,13 @@ def fit(training: DataFrame, text: str = "text", folder: str | None = None, part
                     ending = np.zeros((len(both), 5), np.uint64)
                     ending[:, 4] = 1
                     ids, sums = add_up(np.concatenate((both >> np.uint64(32), both & np.uint64(0xFFFFFFFF))), np.concatenate((context, ending)))
-                    yield from _in_parts(ids, sums, np.searchsorted(bounds, ids, "right") - 1)
+                    yield from in_parts(ids, sums, np.searchsorted(bounds, ids, "right") - 1)
         return run
 
     def save_sides(n: int, bounds: np.ndarray, minus: np.ndarray):
         """Per run of n words: how often it is an ending, how often it goes on, and what discounting takes from that."""
         def run(table: pa.Table) -> pa.Table:
-            part, ids, sums = _merge(table, 5)
+            part, ids, sums = merge_parts(table, 5)
             at = (ids - np.uint64(bounds[part])).astype(np.int64)
             length = bounds[part + 1] - bounds[part]
             ends, goes_on, less = np.zeros(length, np.uint64), np.zeros(length, np.uint64), np.zeros(length, np.float32)
@@ -240,7 +223,7 @@ def fit(training: DataFrame, text: str = "text", folder: str | None = None, part
     for n in range(order, 1, -1):
         bounds = np.cumsum([0, *sizes[n - 2]])
         bounds[-1] += 1  # the start marks follow the last run
-        found = (spark.range(0, parts, 1, parts).mapInArrow(sides(n, np.array(sizes[n - 1]), bounds), _PACKED).groupBy("part")
+        found = (spark.range(0, parts, 1, parts).mapInArrow(sides(n, np.array(sizes[n - 1]), bounds), PACKED).groupBy("part")
                  .applyInArrow(save_sides(n - 1, bounds, taken[0]), "seen array<long>, kinds array<long>").collect())
         taken.insert(0, discounts(np.sum([r["seen"] for r in found] or [[0] * 4], axis=0)))
         kinds = np.sum([r["kinds"] for r in found] or [[0] * 3], axis=0)

@@ -9,10 +9,14 @@ from __future__ import annotations
 import io
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyarrow import fs
 
+PACKED = "part int, keys binary, counts binary"
+
 
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
     """File system and path of a folder; Spark also writes local ones as ``file:/path``."""
@@ -81,6 +85,22 @@ def unpack(data: bytes, dtype: type) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view(dtype).ravel(), dtype=dtype)
 
 
+def in_parts(keys: np.ndarray, counts: np.ndarray, parts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Sorted counts as one packed row for each part."""
+    cuts = np.flatnonzero(np.append(True, parts[1:] != parts[:-1])) if len(keys) else np.zeros(0, int)
+    for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(keys)], strict=False):
+        yield pa.record_batch({"part": pa.array([int(parts[a])], pa.int32()), "keys": pa.array([pack(keys[a:b])], pa.binary()),
+                               "counts": pa.array([pack(counts[a:b].T.ravel())], pa.binary())})
+
+
+def merge_parts(table: pa.Table, columns: int = 1) -> tuple[int, np.ndarray, np.ndarray]:
+    """Add up the packed counts of one part."""
+    keys = [unpack(x.as_py(), np.uint64) for x in table["keys"]]
+    counts = [unpack(x.as_py(), np.uint64).reshape(columns, -1).T for x in table["counts"]]
+    keys, counts = add_up(np.concatenate(keys), np.concatenate(counts))
+    return table["part"][0].as_py(), keys, counts if columns > 1 else counts[:, 0]
+
+
 class SortedTable:
     """A table of sorted parts, opened part by part when first needed."""
 

@@ -24,7 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeclean.llm.words import as_strings, blocks
@@ -160,7 +160,7 @@ def near_in_order(points: np.ndarray, asking: np.ndarray) -> Iterator[tuple[np.n
             yield i[good], j[good]
 
 
-def near_words(vocabulary: DataFrame, cell_words: int = 20_000, sample_words: int = 100_000) -> DataFrame:
+def near_words(vocabulary: DataFrame, cell_words: int = 20_000, sample_words: int = 20_000) -> DataFrame:
     """Every ordered pair of words of a ``vocabulary`` (distinct ``word``, ``n``) one edit apart, summed up per word.
 
     Columns: ``word``, ``n_near`` and ``best``, the near word of largest ``n`` (ties: the smallest)
@@ -170,13 +170,16 @@ def near_words(vocabulary: DataFrame, cell_words: int = 20_000, sample_words: in
     spark = vocabulary.sparkSession
     rows = vocabulary.withColumn("length", F.length("word"))
     totals = {r["length"]: r["count"] for r in rows.groupBy("length").count().collect()}
-    ranked = F.row_number().over(Window.partitionBy("length", F.pmod(F.xxhash64("word"), F.lit(64))).orderBy(F.xxhash64("word", F.lit(1))))
-    many = [n for n, count in totals.items() if count > cell_words]
-    sampled = rows.where(F.col("length").isin(many)).withColumn("at", ranked).where(F.col("at") <= sample_words // 64).select("length", "word").collect() if many else []
-    words: dict[int, list[str]] = {}
-    for r in sampled:
-        words.setdefault(r["length"], []).append(r["word"])
-    plan = {n: cells(letter_counts(letters(words[n])), cell_words / totals[n] * len(words[n])) if n in words else [Box()] for n in totals}
+    # Words of the lengths that need several cells, chosen by hash: at most about ``sample_words`` of each length.
+    many = {n: min(1.0, sample_words / count) for n, count in totals.items() if count > cell_words}
+    chosen = F.lit(False)
+    for n, share in many.items():
+        chosen = chosen | ((F.col("length") == n) & (F.pmod(F.xxhash64("word"), F.lit(1_000_000)) < int(share * 1_000_000)))
+    sample = rows.where(chosen).select("length", "word").toArrow() if many else None
+    plan = {n: [Box()] for n in totals}
+    for n in many:
+        words = letter_counts(letters(sample.filter(pc.equal(sample["length"], n))["word"].to_pylist()))
+        plan[n] = cells(words, cell_words / totals[n] * len(words))
     shared = spark.sparkContext.broadcast(plan)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
