@@ -52,9 +52,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = language_id.fit(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    # Each row passes through whole, as its own id, so it is neither read twice nor shuffled.
-    found = language_id.identify(docs.select("text", F.struct(*docs.columns).alias("row")), model, doc_id="row")
-    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("lead") >= LEAST_LEAD)).select("doc_id.*")
+    docs = _numbered(docs)
+    found = language_id.identify(docs, model, doc_id="_row")
+    return _without(docs, found.where((F.col("lang_pred") == language_id.UNKNOWN) | (F.col("lead") < LEAST_LEAD)))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
