@@ -28,7 +28,7 @@ from lakeclean.session import work_path, written
 
 WINDOW = 13
 SHORTEST_PATTERN = 5
-_HELD_WORDS, _BLOCK_BYTES = 1_000_000, 1 << 19
+_HELD_WORDS, _BLOCK_BYTES = 500_000, 1 << 17
 # Units of measure, time and money that may follow a number.
 UNITS = ("mm cm m km in inch inches ft foot feet yd yards mi mile miles mg g kg lb lbs oz ounces pounds t tons ml cl l "
          "liters litres gallons s sec seconds min minutes h hour hours day days week weeks month months year years "
