@@ -80,7 +80,8 @@ def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     ranks = byte_bpe.read_ranks(spark, tokenizer_file())
     digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
     rows = docs.select(F.struct("doc_id", digest.alias("digest")).alias("row"), "text")  # the digest travels with the id
-    tokens = byte_bpe.decode(byte_bpe.encode(rows, ranks, doc_id="row"), ranks)
+    # Written in between, so that no task needs the memory of two Python workers.
+    tokens = byte_bpe.decode(written(byte_bpe.encode(rows, ranks, doc_id="row"), "token-ids"), ranks)
     return tokens.select("doc_id.doc_id", "ids", F.size("ids").alias("n_tokens"),
                          (F.sha2("decoded", 256) == F.col("doc_id.digest")).alias("exact"))
 
