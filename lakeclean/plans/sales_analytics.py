@@ -52,7 +52,7 @@ def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
     """How many orders have each number of lines, and their mean amount."""
     orders = totals_per_order(SalesModel(spark, root).lines)
     return orders.groupBy(F.col("lines").alias("basket_size")).agg(
-        F.count(F.lit(1)).alias("orders"), F.avg("amount").cast("double").alias("avg_amount"))
+        F.count(F.lit(1)).alias("orders"), (F.sum("amount").cast("double") / F.count("amount")).alias("avg_amount"))
 
 
 def channel_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
