@@ -9,7 +9,8 @@ Spark's driver, stay small however long the texts are.
 
 A text that makes up a large share of all rows would land in one partition. Rows therefore
 carry a slice number, a hash of their id, as second sort key: the splitters may cut a large
-group between its slices. The slices of one text meet again as one row each, by digest.
+group between its slices. Each sorted slice yields its smallest id and its number of rows, and
+only these few rows per text are combined across slices, by digest.
 """
 
 from __future__ import annotations
@@ -36,19 +37,22 @@ def exact_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "do
     id. Only the two named columns are read, so other columns may have any name.
     """
     rows = documents.select(F.col(doc_id).alias("doc_id"), normalised(F.col(text)).alias("content"))
-    rows = (rows.withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)).cast("short"))
+    spread = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).otherwise(F.xxhash64("doc_id"))
+    rows = (rows.withColumn("slice", F.pmod(spread, F.lit(SLICES)).cast("short"))
             .withColumn("text_sha256", F.sha2(F.col("content").cast("binary"), 256)))
     rows = rows.withColumn("opening", F.substring("content", 1, PREFIX))
     placed = rows.repartitionByRange("opening", "text_sha256", "slice").sortWithinPartitions(
         "opening", "text_sha256", "slice", "content", F.col("doc_id").asc_nulls_last())
-    piece = Window.partitionBy("opening", "text_sha256", "slice", "content")
-    rank = F.row_number().over(piece.orderBy(F.col("doc_id").asc_nulls_last()))
-    members = written(placed.select("doc_id", "text_sha256", "slice", rank.alias("place")), "content-order")
-    # At most one row per text and slice from here on, so a window over a text stays small.
-    whole = Window.partitionBy("text_sha256")
-    pieces = (members.groupBy("text_sha256", "slice").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
-              .select("text_sha256", "slice", F.min("least").over(whole).alias("keep_id"),
-                      F.sum("n").over(whole).alias("group_size")))
+    in_order = Window.partitionBy("opening", "text_sha256", "slice", "content").orderBy(F.col("doc_id").asc_nulls_last())
+    piece = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    members = written(placed.select("doc_id", "text_sha256", "slice", F.row_number().over(in_order).alias("place"),
+                                    F.first("doc_id").over(piece).alias("least"), F.count("*").over(piece).alias("n")), "content-order")
+    # One row per text and slice from here on, so a window over a text stays small. The first slice that
+    # holds the smallest id holds the row that stays.
+    whole = Window.partitionBy("text_sha256").orderBy(F.col("least").asc_nulls_last(), "slice")
+    every = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    pieces = (members.where("place = 1")
+              .select("text_sha256", "slice", F.first("least").over(every).alias("keep_id"), F.sum("n").over(every).alias("group_size"),
+                      (F.row_number().over(whole) == 1).alias("leads")))
     return (members.join(pieces, ["text_sha256", "slice"])
-            .select("doc_id", "keep_id", "group_size",
-                    (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("place") == 1)).alias("kept"), "text_sha256"))
+            .select("doc_id", "keep_id", "group_size", (F.col("leads") & (F.col("place") == 1)).alias("kept"), "text_sha256"))

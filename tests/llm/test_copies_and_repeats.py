@@ -53,6 +53,12 @@ def test_exact_copies_of_rows_without_id_and_repeated_rows(spark):
     assert sorted((r.keep_id is None, r.group_size) for r in rows if r.kept) == [(False, 3), (True, 2)]
 
 
+def test_many_copies_without_id_are_one_group(spark):
+    rows = spark.range(3000).selectExpr("cast(null as long) as doc_id", "'same' as text")
+    found = exact_duplicates(rows).groupBy("keep_id", "group_size", "kept").count().collect()
+    assert sorted(tuple(r) for r in found) == [(None, 3000, False, 2999), (None, 3000, True, 1)]
+
+
 def test_passages_that_start_elsewhere_are_removed(documents):
     words = {i: WORD.findall(t or "") for i, t, *_ in corpus()}
     seen = Counter(tuple(w[j:j + 35]) for w in words.values() for j in range(len(w) - 34))

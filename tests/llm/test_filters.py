@@ -173,6 +173,54 @@ def test_sparse_sites_are_drawn_to_the_overall_mean(spark):
     assert all(r.score is not None for r in site_quality.score(documents, site_quality.fit(documents, labels.limit(0))).collect())
 
 
+def test_site_posteriors_follow_their_formula(spark):
+    rng = random.Random(8)
+    level = {(h, p): rng.random() for h in "abcdef" for p in "xyz"}
+    rows = [(i, *site, min(1.0, max(0.0, level[site] + rng.gauss(0, 0.2)))) for i, site in enumerate(rng.choices(list(level), k=150))]
+    found = {r.doc_id: r for r in site_quality.combine(spark.createDataFrame(rows, "doc_id long, host string, path string, evidence double")).collect()}
+
+    def strength(parent, group):
+        """Variance within groups over the variance of means among the groups of a parent."""
+        groups, parents = {}, {}
+        for row in rows:
+            groups.setdefault(group(row), []).append(row[3])
+            parents.setdefault(parent(row), {}).setdefault(group(row), groups[group(row)])
+        noise = sum((e - np.mean(g)) ** 2 for g in groups.values() for e in g) / (len(rows) - len(groups))
+        between = spread = 0
+        for members in parents.values():
+            every = np.concatenate(list(members.values()))
+            between += sum(len(g) * (np.mean(g) - np.mean(every)) ** 2 for g in members.values())
+            spread += len(every) - sum(len(g) ** 2 for g in members.values()) / len(every)
+        return noise / ((between - noise * (len(groups) - len(parents))) / spread)
+
+    mean = np.mean([r[3] for r in rows])
+    k_host, k_path = strength(lambda r: 0, lambda r: r[1]), strength(lambda r: r[1], lambda r: r[1:3])
+    for i, host, path, own in rows:
+        at_host = [r[3] for r in rows if r[1] == host and r[0] != i]
+        at_path = [r[3] for r in rows if r[1:3] == (host, path) and r[0] != i]
+        host_quality = (sum(at_host) + mean * k_host) / (len(at_host) + k_host)
+        path_quality = (sum(at_path) + host_quality * k_path) / (len(at_path) + k_path)
+        assert found[i].host_quality == pytest.approx(host_quality) and found[i].path_quality == pytest.approx(path_quality)
+
+
+def test_paths_that_do_not_differ_follow_their_host(spark):
+    """One poor neighbour does not pull a path down when all paths of each host are alike."""
+    rows = [(f"{h}{p}{i}", h, str(p), (0.7 if h == "good" else 0.3) + (i - 4.5) / 15) for h in ("good", "poor") for p in range(10) for i in range(10)]
+    rows += [("neighbour", "good", "new", 0.05), ("judged", "good", "new", 0.9)]
+    found = site_quality.combine(spark.createDataFrame(rows, "doc_id string, host string, path string, evidence double"))
+    assert found.where("doc_id = 'judged'").first().path_quality > 0.65
+
+
+def test_quality_is_learned_from_words_and_columns_may_clash(spark):
+    rng = random.Random(4)
+    rows = [(i, " ".join(rng.choices(["river", "stone", "cloud"] if i % 2 else ["rivet", "store", "clout"], k=30)), "clash", "clash") for i in range(80)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, label string, quality string")
+    model = site_quality.fit(documents, spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int"))
+    found = site_quality.evidence(documents, model, {"doc_id": "doc_id", "label": "label"}).where("doc_id >= 60").collect()
+    assert len(found) == 20 and all((r.evidence > 0.5) == (r.doc_id % 2 == 1) for r in found)
+    assert site_quality.fit(documents, spark.createDataFrame([(500, 0), (501, 1)], "doc_id long, quality int")) is None
+
+
 def test_very_short_items_must_stand_alone(spark):
     pairs = [("Yes", "He said yes and left the long meeting"), ("What is it", "They asked what is it that walks there"),
              ("What is it?", "A noise. What is it? Nobody knew"), ("Define entropy", "3. Define entropy."), ("No", "No."), ("Spell it", "Task\nspell it\nnow")]
