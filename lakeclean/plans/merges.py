@@ -54,14 +54,15 @@ def current_sales_view(table: DataFrame) -> DataFrame:
 
 
 def upsert_sales_lines(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
-    """Merge the landed extracts into the current sales table, one landing year per batch,
-    then apply the last batch again (which must change nothing); return the table."""
+    """Merge the landed extracts into the current sales table, one landing year per batch; return the table."""
     table_path = table_path or work_path(spark, "silver-sales-current")
     clean = SalesModel(spark, root).clean_sales
     years = [r[0] for r in clean.select(F.year("landed_at").alias("y")).distinct().orderBy("y").collect()]
+    if not years:
+        return clean.select(*sales.CLEAN_COLUMNS, F.lit(0).alias("versions"))
     batches = [clean.where(F.year("landed_at") == y) for y in years]
     out = None
-    for batch in batches + batches[-1:]:
+    for batch in batches:
         out = merge_sales_batch(spark, batch, table_path)
     return current_sales_view(out)
 
@@ -79,14 +80,13 @@ def merge_customer_batch(spark: SparkSession, typed_batch: DataFrame, table_path
 
 
 def upsert_customer_master(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
-    """Apply customer snapshots in batches by snapshot year (undated first), then the last
-    batch again; return the current customer table."""
+    """Apply customer snapshots in batches by snapshot year (undated first); return the current customer table."""
     table_path = table_path or work_path(spark, "silver-customers-current")
     typed = feeds.typed_customer_master(SalesModel(spark, root).raw("customer_master"))
     years = [r[0] for r in typed.select(F.year("updated_date").alias("y")).distinct().collect()]
     years = sorted(years, key=lambda y: (y is not None, y or 0))
-    batches = [typed.where(F.year("updated_date").eqNullSafe(F.lit(y))) for y in years]
+    batches = [typed.where(F.year("updated_date").eqNullSafe(F.lit(y))) for y in years] or [typed]
     out = None
-    for batch in batches + batches[-1:]:
+    for batch in batches:
         out = merge_customer_batch(spark, batch, table_path)
     return out.select(*feeds.CUSTOMER_COLUMNS, "data_create_date")

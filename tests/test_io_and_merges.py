@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeclean.functions import add_technical_columns
-from lakeclean.plans import merges
+from lakeclean.plans import feeds, merges
 from lakeclean.plans.model import SalesModel
 from lakeclean.sources.files import overwrite_partitions, partition_stats, read_csv, read_parquet, write_reject, write_table
 
@@ -127,3 +127,10 @@ def test_partition_stats_measure_the_stored_files(spark, tmp_path):
     found = {r["month"]: (r["files"], r["rows"], r["bytes"]) for r in partition_stats(spark, str(path), "month").collect()}
     stored = {m: list((path / f"month={m}").glob("*.parquet")) for m in ("2024-01", "2024-02")}
     assert found == {m: (len(f), n, sum(x.stat().st_size for x in f)) for (m, f), n in zip(stored.items(), (20, 10), strict=True)}
+
+
+def test_a_customer_batch_applied_twice_changes_nothing(spark, data_dir, tmp_dir):
+    path = os.path.join(tmp_dir, "customers")
+    typed = feeds.typed_customer_master(spark.read.parquet(f"{data_dir}/sf0.001/crm_customer_master.parquet"))
+    once = sorted(merges.merge_customer_batch(spark, typed, path).drop("data_create_date").collect(), key=str)
+    assert once == sorted(merges.merge_customer_batch(spark, typed, path).drop("data_create_date").collect(), key=str)

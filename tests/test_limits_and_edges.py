@@ -7,11 +7,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeclean.operators.graph import connected_components
 from lakeclean.operators.merge import upsert_partitioned_parquet
-from lakeclean.plans import jobs
+from lakeclean.plans import jobs, merges, modelling
 from lakeclean.plans.customers import order_band
 from lakeclean.plans.mining import frequent_itemsets, frequent_product_pairs
 from lakeclean.plans.products import version_overlaps
@@ -96,3 +97,26 @@ def test_version_overlaps_use_the_delivered_end_dates(spark):
     raw = spark.createDataFrame(rows, "prd_id string, prd_key string, prd_start_dt string, prd_end_dt string")
     found = {(r.product_id, r.next_product_id, r.overlap_days) for r in version_overlaps(raw).collect()}
     assert (2, 3, None) in found and (1, 2, 10) in found and not {i for i, *_ in found} & {3, 4, 5, 6, 7}
+
+
+@pytest.fixture()
+def without_sales(spark, data_dir, tmp_dir) -> str:
+    """The smallest tables, with an empty sales table."""
+    source, sales = f"{data_dir}/sf0.001", "erp_sales_transactions.parquet"
+    for name in os.listdir(source):
+        if name != sales:
+            os.symlink(f"{source}/{name}", f"{tmp_dir}/{name}")
+    spark.read.parquet(f"{source}/{sales}").limit(0).write.parquet(f"{tmp_dir}/{sales}")
+    return tmp_dir
+
+
+@pytest.mark.parametrize("query", [merges.upsert_sales_lines, modelling.monthly_demand_forecast, modelling.customer_behaviour_clusters])
+def test_no_sales_give_no_rows(spark, data_dir, without_sales, query):
+    empty = query(spark, without_sales)
+    assert empty.collect() == []
+    assert [(f.name, f.dataType) for f in empty.schema] == [(f.name, f.dataType) for f in query(spark, f"{data_dir}/sf0.001").schema]
+
+
+def test_segments_stay_open_without_customers_to_learn_from(spark, without_sales):
+    rows = modelling.segment_imputation(spark, without_sales).collect()
+    assert rows and {(r.predicted_segment, r.confidence) for r in rows} == {(None, 0.0)}
