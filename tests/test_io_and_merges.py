@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeclean.functions import add_technical_columns
-from lakeclean.plans import feeds, merges
+from lakeclean.plans import feeds, jobs, merges
 from lakeclean.plans.model import SalesModel
 from lakeclean.sources.files import overwrite_partitions, partition_stats, read_csv, read_parquet, write_reject, write_table
 
@@ -134,3 +134,34 @@ def test_a_customer_batch_applied_twice_changes_nothing(spark, data_dir, tmp_dir
     typed = feeds.typed_customer_master(spark.read.parquet(f"{data_dir}/sf0.001/crm_customer_master.parquet"))
     once = sorted(merges.merge_customer_batch(spark, typed, path).drop("data_create_date").collect(), key=str)
     assert once == sorted(merges.merge_customer_batch(spark, typed, path).drop("data_create_date").collect(), key=str)
+
+
+def test_a_large_file_is_read_by_many_tasks_and_keeps_its_line_breaks(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/feed.csv")
+    for name, value in (("plain", "x"), ("broken", '"x\ny"'), ("returns", '"x\ry"')):
+        with open(f"{tmp_dir}/feed.csv/{name}.csv", "w", newline="") as out:
+            out.write("a,b\n" + "".join(f"{i},{value}\n" for i in range(2000)))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        rows = jobs._rows(spark, f"{tmp_dir}/feed.csv")
+        assert rows.where("b = 'x'").select(F.spark_partition_id()).distinct().count() > 3
+        assert {(r.b, r["count"]) for r in rows.groupBy("b").count().collect()} == {("x", 2000), ("x\ny", 2000), ("x\ry", 2000)}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_many_files_are_listed_by_few_tasks(spark, tmp_dir):
+    paths = [f"{tmp_dir}/{i}.csv" for i in range(300)]
+    for path in paths:
+        with open(path, "w") as out:
+            out.write("a\n1\n")
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before, context = spark.conf.get(name), spark.sparkContext
+    context.setJobGroup("listing", "")
+    read_csv(spark, paths)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages) <= 4 * context.defaultParallelism
+    assert spark.conf.get(name) == before
