@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lakeclean.llm.shared_arrays import PACKED, SortedTable, add_up, in_parts, merge_parts, narrow, part_of, save
 from lakeclean.llm.words import Words, blocks, sums_by_text
-from lakeclean.session import work_path
+from lakeclean.session import single_use, work_path
 
 END = np.uint64(0x2545F4914F6CDD1D)  # stands for the end mark among word hashes
 _SPREAD, _GATHER = np.uint64(0x9E3779B97F4A7C15), np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -127,11 +127,28 @@ class _Ids:
         return out
 
 
+def _spare(start: int) -> tuple[np.uint64, np.uint64]:
+    """Bits of an id up to ``start``, and those that two such ids leave free in a key."""
+    bits = max(1, start.bit_length())
+    return np.uint64(bits), np.uint64(64 - 2 * bits)
+
+
 def _joined(ids: np.ndarray, first: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
-    """Context of each token, and the key of the run of context and token. ``start``: id of start marks."""
+    """Context of each token, and the key of the run of context and token. ``start``: id of start marks.
+
+    Keys are spread evenly. Their lowest bits stay free, so that sorted keys lie close together and pack well.
+    """
     context = np.append(start, ids[:-1])
     context[first[:-1]] = start
-    return context, (context.astype(np.uint64) << np.uint64(32) | ids.astype(np.uint64) & np.uint64(0xFFFFFFFF)) * _SPREAD
+    bits, free = _spare(start)
+    return context, (context.astype(np.uint64) << bits | ids.astype(np.uint64) & (np.uint64(1) << bits) - np.uint64(1)) * _SPREAD << free
+
+
+def _parted(keys: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of the context and the ending that each key joins."""
+    bits, free = _spare(start)
+    both = keys * _GATHER >> free
+    return both >> bits, both & (np.uint64(1) << bits) - np.uint64(1)
 
 
 def fit(training: DataFrame, text: str = "text", folder: str | None = None, parts: int | None = None, order: int = 2) -> NgramModel:
@@ -166,15 +183,17 @@ def fit(training: DataFrame, text: str = "text", folder: str | None = None, part
         def run(table: pa.Table) -> pa.Table:
             part, keys, counts = merge_parts(table)
             save(folder, f"runs{n}-keys-{part:05d}", keys)
-            save(folder, f"runs{n}-counts-{part:05d}", narrow(counts))
+            if n in (1, order):
+                save(folder, f"runs{n}-counts-{part:05d}", narrow(counts))
             ends = int(counts[keys == END].sum()) if n == 1 else 0
             return pa.table({"part": [part], "n": [len(keys)], "tokens": [int(counts.sum(dtype=np.int64))], "texts": [ends],
                              "seen": [_histogram(counts).tolist()]})
         return run
 
     for n in range(1, order + 1):
-        found = (rows.mapInArrow(_counting(keys_of(sizes[:]), parts), PACKED).groupBy("part")
-                 .applyInArrow(save_runs(n), "part long, n long, tokens long, texts long, seen array<long>").collect())
+        with single_use(spark):
+            found = (rows.mapInArrow(_counting(keys_of(sizes[:]), parts), PACKED).groupBy("part")
+                     .applyInArrow(save_runs(n), "part long, n long, tokens long, texts long, seen array<long>").collect())
         sizes.append(_sizes(found, parts, "n"))
         if n == 1:
             texts, size = sum(r["texts"] for r in found), sum(r["tokens"] for r in found)
@@ -195,12 +214,12 @@ def fit(training: DataFrame, text: str = "text", folder: str | None = None, part
                 for part in batch.column(0).to_pylist():
                     if not own[part]:
                         continue
-                    both = table.array("keys", part) * _GATHER
-                    counts = np.asarray(table.array("counts" if n == order else "ends", part))[:len(both)].astype(np.uint64)  # without the start marks
-                    context = np.column_stack((counts, *(np.minimum(counts, 3) == k for k in (1, 2, 3)), np.zeros(len(both)))).astype(np.uint64)
-                    ending = np.zeros((len(both), 5), np.uint64)
+                    contexts, endings = _parted(table.array("keys", part), sum(sizes[n - 2]))
+                    counts = np.asarray(table.array("counts" if n == order else "ends", part))[:len(contexts)].astype(np.uint64)  # without the start marks
+                    context = np.column_stack((counts, *(np.minimum(counts, 3) == k for k in (1, 2, 3)), np.zeros(len(contexts)))).astype(np.uint64)
+                    ending = np.zeros((len(contexts), 5), np.uint64)
                     ending[:, 4] = 1
-                    ids, sums = add_up(np.concatenate((both >> np.uint64(32), both & np.uint64(0xFFFFFFFF))), np.concatenate((context, ending)))
+                    ids, sums = add_up(np.concatenate((contexts, endings)), np.concatenate((context, ending)))
                     yield from in_parts(ids, sums, np.searchsorted(bounds, ids, "right") - 1)
         return run
 
@@ -223,8 +242,9 @@ def fit(training: DataFrame, text: str = "text", folder: str | None = None, part
     for n in range(order, 1, -1):
         bounds = np.cumsum([0, *sizes[n - 2]])
         bounds[-1] += 1  # the start marks follow the last run
-        found = (spark.range(0, parts, 1, parts).mapInArrow(sides(n, np.array(sizes[n - 1]), bounds), PACKED).groupBy("part")
-                 .applyInArrow(save_sides(n - 1, bounds, taken[0]), "seen array<long>, kinds array<long>").collect())
+        with single_use(spark):
+            found = (spark.range(0, parts, 1, parts).mapInArrow(sides(n, np.array(sizes[n - 1]), bounds), PACKED).groupBy("part")
+                     .applyInArrow(save_sides(n - 1, bounds, taken[0]), "seen array<long>, kinds array<long>").collect())
         taken.insert(0, discounts(np.sum([r["seen"] for r in found] or [[0] * 4], axis=0)))
         kinds = np.sum([r["kinds"] for r in found] or [[0] * 3], axis=0)
     rest = float(kinds @ taken[0][1:]) / max(1, sum(sizes[1])) if found else 1.0
@@ -241,32 +261,32 @@ class Scorer:
         self.contexts = [SortedTable(model.folder, f"runs{n}", [*own[:-1], own[-1] + 1]) for n, own in enumerate(model.sizes[:-1], 1)]
 
     @staticmethod
-    def _look_up(table: SortedTable, kind: str, places: np.ndarray) -> np.ndarray:
-        """Values at places in any order; 0 where the place is -1."""
+    def _look_up(table: SortedTable, places: np.ndarray, *kinds: str) -> list[np.ndarray]:
+        """Values of each kind at places in any order; 0 where the place is -1."""
         order = np.argsort(places)
         order = order[np.searchsorted(places[order], 0):]
-        out = np.zeros(len(places))
-        out[order] = table.take(kind, places[order])
-        return out
+        found = []
+        for kind in kinds:
+            found.append(np.zeros(len(places)))
+            found[-1][order] = table.take(kind, places[order])
+        return found
 
     def __call__(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Per token: its training count, base and model log10 probability; and the texts' bounds."""
         m = self.model
         hashes, first = tokens(words)
         ids = self.ids(hashes, first)
-        count = self._look_up(self.runs[0], "counts", ids[0])
+        count, ends = self._look_up(self.runs[0], ids[0], "counts", "ends")
         base = np.log10((count + 1) / (m.tokens + m.types + 1))
         # Single words: in how many different pairs a word comes second.
-        ends = self._look_up(self.runs[0], "ends", ids[0])
         chance = np.maximum(ends - m.discounts[0][np.minimum(ends, 3).astype(int)], 0) / max(1, sum(m.sizes[1]))
         chance += m.rest / (m.types + 1)
         for n in range(2, len(m.sizes) + 1):
             context = _joined(ids[n - 2], first, sum(m.sizes[n - 2]))[0]
             if not m.tokens:
                 context[:] = -1
-            goes_on = self._look_up(self.contexts[n - 2], "next", context)
-            taken = self._look_up(self.contexts[n - 2], "taken", context)
-            seen = self._look_up(self.runs[n - 1], "counts" if n == len(m.sizes) else "ends", ids[n - 1])
+            goes_on, taken = self._look_up(self.contexts[n - 2], context, "next", "taken")
+            seen, = self._look_up(self.runs[n - 1], ids[n - 1], "counts" if n == len(m.sizes) else "ends")
             own = np.maximum(seen - m.discounts[n - 1][np.minimum(seen, 3).astype(int)], 0)
             chance = np.where(goes_on > 0, (own + taken * chance) / np.maximum(goes_on, 1), chance)
         return count, base, np.log10(chance), first

@@ -73,29 +73,31 @@ def narrow(counts: np.ndarray) -> np.ndarray:
     return counts.astype(np.min_scalar_type(counts.max())) if len(counts) else counts
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Bytes of a sorted or repetitive array, ordered so that they compress well."""
-    values = np.diff(values, prepend=values.dtype.type(0))
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+def pack(values: np.ndarray, ascending: bool = False) -> bytes:
+    """Bytes of an array, compressed. Of ``ascending`` values only the steps are kept."""
+    values = np.diff(values, prepend=values.dtype.type(0)) if ascending else values
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
-def unpack(data: bytes, dtype: type) -> np.ndarray:
+def unpack(data: bytes, dtype: type, ascending: bool = False) -> np.ndarray:
     size = np.dtype(dtype).itemsize
-    planes = np.frombuffer(data, np.uint8).reshape(size, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(dtype).ravel(), dtype=dtype)
+    planes = np.frombuffer(pa.decompress(data[8:], size * int.from_bytes(data[:8], "little"), "zstd"), np.uint8).reshape(size, -1)
+    values = np.ascontiguousarray(planes.T).view(dtype).ravel()
+    return np.cumsum(values, dtype=dtype) if ascending else values
 
 
 def in_parts(keys: np.ndarray, counts: np.ndarray, parts: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Sorted counts as one packed row for each part."""
     cuts = np.flatnonzero(np.append(True, parts[1:] != parts[:-1])) if len(keys) else np.zeros(0, int)
     for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(keys)], strict=False):
-        yield pa.record_batch({"part": pa.array([int(parts[a])], pa.int32()), "keys": pa.array([pack(keys[a:b])], pa.binary()),
+        yield pa.record_batch({"part": pa.array([int(parts[a])], pa.int32()), "keys": pa.array([pack(keys[a:b], ascending=True)], pa.binary()),
                                "counts": pa.array([pack(counts[a:b].T.ravel())], pa.binary())})
 
 
 def merge_parts(table: pa.Table, columns: int = 1) -> tuple[int, np.ndarray, np.ndarray]:
     """Add up the packed counts of one part."""
-    keys = [unpack(x.as_py(), np.uint64) for x in table["keys"]]
+    keys = [unpack(x.as_py(), np.uint64, ascending=True) for x in table["keys"]]
     counts = [unpack(x.as_py(), np.uint64).reshape(columns, -1).T for x in table["counts"]]
     keys, counts = add_up(np.concatenate(keys), np.concatenate(counts))
     return table["part"][0].as_py(), keys, counts if columns > 1 else counts[:, 0]

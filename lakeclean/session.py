@@ -31,6 +31,17 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/lakeclean-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session within this block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @contextmanager
 def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
     """List files that are read or streamed within this block in a few tasks per core.
@@ -39,12 +50,18 @@ def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
     thousands of small files. The session's setting is put back afterwards.
     """
     name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    before = spark.conf.get(name)
-    spark.conf.set(name, str(min(int(before), 4 * spark.sparkContext.defaultParallelism)))
-    try:
+    with _setting(spark, name, str(min(int(spark.conf.get(name)), 4 * spark.sparkContext.defaultParallelism))):
+        yield
+
+
+@contextmanager
+def single_use(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of frames that are built within this block as soon as their job ends.
+
+    Spark otherwise keeps them until its driver collects garbage, so that jobs in a row add up on disk.
+    """
+    with _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         yield
-    finally:
-        spark.conf.set(name, before)
 
 
 def reuse(df: DataFrame) -> DataFrame:

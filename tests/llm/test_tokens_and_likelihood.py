@@ -7,10 +7,12 @@ import math
 import os
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import tiktoken
 
 from lakeclean.llm import byte_bpe, kneser_ney
+from lakeclean.llm.shared_arrays import in_parts
 
 TEXTS = ["The quick brown fox", "the fox  and\tthe dog.\n\n", "It's 12,345 o'clock!!  <|endoftext|>", "naïve café – 東京 😀 x y\x1c z",
          None, "", " ", "\r\n \n", "a" * 3000, "the quick dog and the fox " * 30, "IT'S \x85 ünïcode's ²½ ٣٤"]
@@ -95,3 +97,13 @@ def test_a_model_of_nothing_still_scores(documents):
     model = kneser_ney.fit(documents.where("false"))
     rows = kneser_ney.score(documents, model).collect()
     assert model.tokens == 0 and len(rows) == len(TEXTS) and all(r.n_known == 0 and r.score <= 0 for r in rows)
+
+
+def test_counts_of_word_runs_are_exchanged_in_few_bytes():
+    """Ids below 2**20 leave 24 bits of a key free; with 100,000 keys, about three bytes tell one from the next."""
+    random, start = np.random.default_rng(1), (1 << 20) - 1
+    ids = random.integers(0, start, 100_001)
+    context, keys = kneser_ney._joined(ids, np.array([0, len(ids)]), start)
+    assert all(map(np.array_equal, kneser_ney._parted(keys, start), (context, ids)))
+    packed = list(in_parts(np.sort(keys), random.integers(1, 3, len(keys)).astype(np.uint64), np.zeros(len(keys), int)))
+    assert sum(len(b.column(i)[0].as_py()) for b in packed for i in (1, 2)) < 4 * len(keys)
