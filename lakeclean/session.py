@@ -81,8 +81,9 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate as Parquet under the shared folder and read it back.
 
     Later steps then start from the written copy: lineage is cut, the rows are computed
-    once, and they survive the loss of any executor.
+    once, and they survive the loss of any executor. Shuffle files behind the copy are freed at once.
     """
     path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    with single_use(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

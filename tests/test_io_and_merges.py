@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from lakeclean.functions import add_technical_columns
 from lakeclean.plans import feeds, jobs, merges
 from lakeclean.plans.model import SalesModel
+from lakeclean.session import written
 from lakeclean.sources.files import overwrite_partitions, partition_stats, read_csv, read_parquet, write_reject, write_table
 
 
@@ -165,3 +168,17 @@ def test_many_files_are_listed_by_few_tasks(spark, tmp_dir):
     stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
     assert stages and max(s.numTasks for s in stages) <= 4 * context.defaultParallelism
     assert spark.conf.get(name) == before
+
+
+def test_written_intermediates_leave_no_shuffle_files(spark):
+    def shuffled() -> set[str]:
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return set(re.findall(r"shuffle_\d+", files.mkString("\n")))
+
+    before = shuffled()
+    counts = written(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    end = time.monotonic() + 10  # files are freed in the background
+    while shuffled() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert counts.count() == 7
