@@ -22,13 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeclean.llm.shared_arrays import PACKED, SortedTable, add_up, in_parts, merge_parts, narrow, part_of, save
+from lakeclean.llm.shared_arrays import PACKED, SortedTable, add_up, in_parts, merge, merge_parts, narrow, part_of, save
 from lakeclean.llm.words import Words, blocks, sums_by_text
 from lakeclean.session import single_use, work_path
 
 END = np.uint64(0x2545F4914F6CDD1D)  # stands for the end mark among word hashes
 _SPREAD, _GATHER = np.uint64(0x9E3779B97F4A7C15), np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _FLUSH = 4_000_000
+_BLOCK_BYTES = 1 << 20
 
 
 def tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -43,22 +44,24 @@ def tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 def _counting(keys_of: Callable[[], Callable[[Words], np.ndarray]], parts: int):
     """Count the keys of all texts of a task, handing on what has been added up now and then."""
+    def packed(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for keys, counts in merge(held):
+            yield from in_parts(keys, counts, part_of(keys, parts))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys_in, held, size = keys_of(), [], 0
         for batch in batches:
-            for _, words in blocks(batch, "text", lower=True):
-                keys = keys_in(words)
-                held.append(add_up(keys, np.ones(len(keys), np.uint64)))
-                size += len(held[-1][0])
+            for _, words in blocks(batch, "text", _BLOCK_BYTES, lower=True):
+                keys, counts = np.unique(keys_in(words), return_counts=True)
+                held.append((keys, counts.astype(np.uint64)))
+                size += len(keys)
                 if size > _FLUSH:
-                    held = [add_up(*map(np.concatenate, zip(*held, strict=True)))]
-                    size = len(held[0][0])
+                    held = list(merge(held))
+                    size = sum(len(keys) for keys, _ in held)
                     if size > _FLUSH // 2:
-                        yield from in_parts(*held[0], part_of(held[0][0], parts))
+                        yield from packed(held)
                         held, size = [], 0
-        if held:
-            keys, counts = add_up(*map(np.concatenate, zip(*held, strict=True)))
-            yield from in_parts(keys, counts, part_of(keys, parts))
+        yield from packed(held)
     return run
 
 
@@ -302,7 +305,7 @@ def score(documents: DataFrame, model: NgramModel, text: str = "text", doc_id: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(model)
         for batch in batches:
-            for rows, words in blocks(batch, "text", lower=True):
+            for rows, words in blocks(batch, "text", _BLOCK_BYTES, lower=True):
                 count, base, log, first = scorer(words)
                 n, total = np.diff(first), sums_by_text(log, first)
                 yield pa.record_batch([rows.column(0), pa.array(n.astype(np.int64)),

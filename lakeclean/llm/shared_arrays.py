@@ -68,6 +68,19 @@ def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts[order], first, axis=0, dtype=counts.dtype)
 
 
+def merge(pieces: list[tuple[np.ndarray, np.ndarray]], size: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Add up sorted counts, one range of keys after the other.
+
+    About ``size`` keys are added up at a time, so that little memory is needed beyond the pieces themselves.
+    """
+    step = max(1, size // max(1, len(pieces)))
+    cuts = np.sort(np.concatenate([keys[step::step] for keys, _ in pieces]))[::len(pieces)] if pieces else np.zeros(0)
+    places = [[0, *np.searchsorted(keys, cuts).tolist(), len(keys)] for keys, _ in pieces]
+    for i in range(len(cuts) + 1 if pieces else 0):
+        own = [(keys[at[i]:at[i + 1]], counts[at[i]:at[i + 1]]) for (keys, counts), at in zip(pieces, places, strict=True)]
+        yield add_up(*map(np.concatenate, zip(*own, strict=True)))
+
+
 def narrow(counts: np.ndarray) -> np.ndarray:
     """Counts in the smallest unsigned type that holds them."""
     return counts.astype(np.min_scalar_type(counts.max())) if len(counts) else counts
@@ -97,9 +110,10 @@ def in_parts(keys: np.ndarray, counts: np.ndarray, parts: np.ndarray) -> Iterato
 
 def merge_parts(table: pa.Table, columns: int = 1) -> tuple[int, np.ndarray, np.ndarray]:
     """Add up the packed counts of one part."""
-    keys = [unpack(x.as_py(), np.uint64, ascending=True) for x in table["keys"]]
-    counts = [unpack(x.as_py(), np.uint64).reshape(columns, -1).T for x in table["counts"]]
-    keys, counts = add_up(np.concatenate(keys), np.concatenate(counts))
+    held = [(unpack(keys.as_py(), np.uint64, ascending=True), unpack(counts.as_py(), np.uint64).reshape(columns, -1).T)
+            for keys, counts in zip(table["keys"], table["counts"], strict=True)]
+    held = list(merge(held))
+    keys, counts = map(np.concatenate, zip(*held, strict=True))
     return table["part"][0].as_py(), keys, counts if columns > 1 else counts[:, 0]
 
 

@@ -5,14 +5,16 @@ from __future__ import annotations
 import base64
 import math
 import os
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
 from lakeclean.llm import byte_bpe, kneser_ney
-from lakeclean.llm.shared_arrays import in_parts
+from lakeclean.llm.shared_arrays import in_parts, merge_parts
 
 TEXTS = ["The quick brown fox", "the fox  and\tthe dog.\n\n", "It's 12,345 o'clock!!  <|endoftext|>", "naïve café – 東京 😀 x y\x1c z",
          None, "", " ", "\r\n \n", "a" * 3000, "the quick dog and the fox " * 30, "IT'S \x85 ünïcode's ²½ ٣٤"]
@@ -107,3 +109,18 @@ def test_counts_of_word_runs_are_exchanged_in_few_bytes():
     assert all(map(np.array_equal, kneser_ney._parted(keys, start), (context, ids)))
     packed = list(in_parts(np.sort(keys), random.integers(1, 3, len(keys)).astype(np.uint64), np.zeros(len(keys), int)))
     assert sum(len(b.column(i)[0].as_py()) for b in packed for i in (1, 2)) < 4 * len(keys)
+
+
+def test_counts_are_added_up_in_little_memory():
+    random = np.random.default_rng(5)
+    pieces = [np.unique(random.integers(0, 1 << 22, 100_000).astype(np.uint64)) for _ in range(20)]
+    table = pa.Table.from_batches([row for keys in pieces for row in in_parts(keys, np.full(len(keys), 3, np.uint64), np.zeros(len(keys), int))])
+    tracemalloc.start()
+    try:
+        part, keys, counts = merge_parts(table)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    every, seen = np.unique(np.concatenate(pieces), return_counts=True)
+    assert part == 0 and np.array_equal(keys, every) and np.array_equal(counts, 3 * seen)
+    assert peak < 45 * sum(map(len, pieces))  # a key and its count take 16 bytes
