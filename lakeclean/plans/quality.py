@@ -14,7 +14,7 @@ from lakeclean.plans.sql_common import WS, txt, with_views
 from lakeclean.plans.sales import RAW_COLUMNS
 from lakeclean.session import work_path
 from lakeclean.sources.files import write_table
-from lakeclean.sources.tables import FEED_TABLES
+from lakeclean.sources.tables import FEED_TABLES, read_table
 
 MONEY = "decimal(28,2)"
 # Name of a daily sales extract: erp/sales_transactions_<shop>_<yyyyMMdd>.csv
@@ -120,38 +120,40 @@ def sales_unknown_customers(spark: SparkSession, root: str) -> DataFrame:
 
 CHANGE_COLUMNS = ["customer_id", "product_number", "order_date", "ship_date", "quantity", "unit_price", "amount",
                   "channel"]
+# Parts in which the lines of one split of the sales table are gathered, so that a part is sorted in memory.
+PARTS_PER_SPLIT = 8
 
 
 def duplicate_sales_report(spark: SparkSession, root: str) -> DataFrame:
     """Per extract file: lines, exact repeats, keys resent from earlier files and changed ones.
 
-    Rows are folded to one row per (key, file) holding the sorted set of their contents,
-    then to one per (key, landing time) that lists its files; ``lag`` over a key's few landing
-    times gives the contents of the latest earlier landing. Windows are per order line, never
-    global.
+    Rows are gathered by order line once, in more parts the larger the table is, and all steps
+    up to the counts per file stay within these parts: equal rows are counted, then folded to one
+    row per (key, file) with the sorted set of their contents and to one per (key, landing time)
+    that lists its files; ``lag`` over a key's few landing times gives the contents of the latest
+    earlier landing. Rows without a key are spread by their content, as only repeats matter there.
     """
-    raw = SalesModel(spark, root).raw("sales_transactions")
-    per_file = (raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-                .groupBy("source_file").agg(F.sum("_n").alias("lines"), F.sum(F.col("_n") - 1).alias("exact_repeats")))
-    keyed = (raw.select(clean_text("order_id").alias("_oid"), clean_text("line_number").alias("_ln"),
-                        "source_file", "landed_at", F.struct(*CHANGE_COLUMNS).alias("_row"))
-             .where(F.col("_oid").isNotNull() & F.col("_ln").isNotNull()))
-    per_key_file = keyed.groupBy("_oid", "_ln", "source_file").agg(
-        F.min("landed_at").alias("landed_at"), F.array_sort(F.collect_set("_row")).alias("_rows"))
-    per_landing = per_key_file.groupBy("_oid", "_ln", "landed_at").agg(
-        F.collect_list(F.struct("source_file", "_rows")).alias("_files"))
-    w = Window.partitionBy("_oid", "_ln").orderBy("landed_at")
+    raw = read_table(spark, root, FEED_TABLES["sales_transactions"])
+    line = ["_oid", "_ln", "_spread"]
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), PARTS_PER_SPLIT * raw.rdd.getNumPartitions())
+    has_key = F.col("_oid").isNotNull() & F.col("_ln").isNotNull()
+    rows = (raw.select(*RAW_COLUMNS, clean_text("order_id").alias("_oid"), clean_text("line_number").alias("_ln"))
+            .withColumn("_spread", F.when(~has_key, F.xxhash64(*RAW_COLUMNS))).repartition(parts, *line))
+    per_key_file = (rows.groupBy(*line, *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+                    .groupBy(*line, "source_file").agg(
+                        F.sum("_n").alias("lines"), F.sum(F.col("_n") - 1).alias("exact_repeats"), F.min("landed_at").alias("landed_at"),
+                        F.array_sort(F.collect_set(F.struct(*CHANGE_COLUMNS))).alias("_rows")))
+    per_landing = per_key_file.groupBy(*line, "landed_at").agg(
+        F.collect_list(F.struct("source_file", "lines", "exact_repeats", "_rows")).alias("_files"))
+    w = Window.partitionBy(*line).orderBy("landed_at")
     landing_rows = F.array_sort(F.array_distinct(F.flatten("_files._rows")))
-    flags = (per_landing.select("_files", F.lag(landing_rows).over(w).alias("_prev_rows"))
-             .where(F.col("_prev_rows").isNotNull())
-             .select(F.inline("_files"), "_prev_rows")
-             .groupBy("source_file").agg(
-                 F.count(F.lit(1)).alias("resent"),
-                 F.count(F.when(~F.col("_rows").eqNullSafe(F.col("_prev_rows")), 1)).alias("changed")))
-    return (per_file.join(flags, "source_file", "left")
-            .select("source_file", "lines", "exact_repeats",
-                    F.coalesce("resent", F.lit(0)).cast("bigint").alias("resent"),
-                    F.coalesce("changed", F.lit(0)).cast("bigint").alias("changed")))
+    resent = has_key & F.col("source_file").isNotNull() & F.col("_prev_rows").isNotNull()
+    return (per_landing.select(*line, "_files", F.lag(landing_rows).over(w).alias("_prev_rows"))
+            .select("_oid", "_ln", F.inline("_files"), "_prev_rows")
+            .groupBy("source_file").agg(
+                F.sum("lines").alias("lines"), F.sum("exact_repeats").alias("exact_repeats"),
+                F.count(F.when(resent, 1)).alias("resent"),
+                F.count(F.when(resent & ~F.col("_rows").eqNullSafe(F.col("_prev_rows")), 1)).alias("changed")))
 
 
 def missing_extract_days(spark: SparkSession, root: str) -> DataFrame:

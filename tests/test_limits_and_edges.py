@@ -16,6 +16,7 @@ from lakeclean.plans import jobs, merges, modelling
 from lakeclean.plans.customers import order_band
 from lakeclean.plans.mining import frequent_itemsets, frequent_product_pairs
 from lakeclean.plans.products import version_overlaps
+from lakeclean.plans.quality import duplicate_sales_report
 from lakeclean.plans.sales import RAW_COLUMNS
 from lakeclean.sources.files import write_table
 
@@ -120,3 +121,17 @@ def test_no_sales_give_no_rows(spark, data_dir, without_sales, query):
 def test_segments_stay_open_without_customers_to_learn_from(spark, without_sales):
     rows = modelling.segment_imputation(spark, without_sales).collect()
     assert rows and {(r.predicted_segment, r.confidence) for r in rows} == {(None, 0.0)}
+
+
+def test_resent_lines_are_found_with_one_exchange_of_the_rows(spark, tmp_dir):
+    def row(order: str | None, file: str, day: int, amount: str = "5.00") -> tuple:
+        return order, "1", "7", "P-1", "2024-01-01", None, "1", "5.00", amount, "web", file, f"2024-01-0{day} 00:00:00"
+
+    rows = [row("1", "a", 1), row(" 1", "a", 1), row("1", "a", 1), row(None, "a", 1), row(None, "a", 1),
+            row("1", "b", 2), row(None, "b", 2), row("2", "b", 2), row("1", "c", 3, "6.00"), row("2", "c", 3)]
+    (spark.createDataFrame(rows, ", ".join(f"{c} string" for c in RAW_COLUMNS)).withColumn("landed_at", F.col("landed_at").cast("timestamp"))
+     .write.parquet(f"{tmp_dir}/erp_sales_transactions.parquet"))
+    report = duplicate_sales_report(spark, tmp_dir)
+    assert sorted(map(tuple, report.collect())) == [("a", 5, 2, 0, 0), ("b", 3, 0, 1, 0), ("c", 2, 0, 2, 1)]
+    plan = report._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == 2  # by order line, and the counts by file
