@@ -56,14 +56,16 @@ def current_sales_view(table: DataFrame) -> DataFrame:
 def upsert_sales_lines(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
     """Merge the landed extracts into the current sales table, one landing year per batch; return the table."""
     table_path = table_path or work_path(spark, "silver-sales-current")
-    clean = SalesModel(spark, root).clean_sales
-    years = [r[0] for r in clean.select(F.year("landed_at").alias("y")).distinct().orderBy("y").collect()]
+    clean = SalesModel(spark, root).clean_sales.withColumn("landing_year", F.year("landed_at"))
+    # Written once by year, so that each batch reads its own lines and does not parse the whole table again.
+    clean.write.partitionBy("landing_year").parquet(by_year := work_path(spark, "sales-by-year"))
+    landed = spark.read.schema(clean.schema).parquet(by_year)
+    years = [r[0] for r in landed.select("landing_year").distinct().orderBy("landing_year").collect()]
     if not years:
-        return clean.select(*sales.CLEAN_COLUMNS, F.lit(0).alias("versions"))
-    batches = [clean.where(F.year("landed_at") == y) for y in years]
+        return landed.select(*sales.CLEAN_COLUMNS, F.lit(0).alias("versions"))
     out = None
-    for batch in batches:
-        out = merge_sales_batch(spark, batch, table_path)
+    for year in years:
+        out = merge_sales_batch(spark, landed.where(F.col("landing_year").eqNullSafe(F.lit(year))), table_path)
     return current_sales_view(out)
 
 

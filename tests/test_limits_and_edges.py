@@ -135,3 +135,18 @@ def test_resent_lines_are_found_with_one_exchange_of_the_rows(spark, tmp_dir):
     assert sorted(map(tuple, report.collect())) == [("a", 5, 2, 0, 0), ("b", 3, 0, 1, 0), ("c", 2, 0, 2, 1)]
     plan = report._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("Exchange hashpartitioning") == 2  # by order line, and the counts by file
+
+
+def test_sales_batches_do_not_read_the_whole_table_again(spark, tmp_dir, monkeypatch):
+    rows = spark.createDataFrame([sales_row(landed_at=f"{year}-01-03T00:00:00Z", amount=f"{year}.00") for year in (2022, 2023, 2024)])
+    root = os.path.join(tmp_dir, "raw")
+    rows.select([F.col(c).cast("timestamp") if c == "landed_at" else F.col(c) for c in RAW_COLUMNS]).write.parquet(f"{root}/erp_sales_transactions.parquet")
+    merge, files = merges.merge_sales_batch, []
+
+    def merged(spark, batch, path):
+        files.append(set(batch.inputFiles()))
+        return merge(spark, batch, path)
+
+    monkeypatch.setattr(merges, "merge_sales_batch", merged)
+    assert [(int(r["amount"]), r["versions"]) for r in merges.upsert_sales_lines(spark, root).collect()] == [(2024, 3)]
+    assert len(files) == 3 and not any(root in name for names in files for name in names)
